@@ -45,13 +45,16 @@ def widened_schema(frames: Sequence[DataFrame]) -> StructType:
 
 
 def read_layout_groups(spark: SparkSession, entries: Sequence[str]) -> list[DataFrame]:
-    """One DataFrame per distinct file layout among `entries`, in order of first appearance.
+    """One DataFrame per distinct file layout among `entries`, newest layout first.
+
+    Entries are taken in reverse name order (monthly names sort by date), so
+    the current layout leads and its column names and order win.
 
     Only Parquet footers are read here, one per entry, on the driver; the
     rows are read later by the executors.
     """
     groups: dict[str, list[str]] = {}
-    for entry in entries:
+    for entry in sorted(entries, reverse=True):
         layout = scan_parquet(spark, entry).schema.json()
         groups.setdefault(layout, []).append(entry)
     return [scan_parquet(spark, paths) for paths in groups.values()]

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from urllib.parse import urlparse
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +51,12 @@ def scan_files(spark: SparkSession, directory: str, pattern: str) -> DataFrame:
     return scan_parquet(spark, os.path.join(directory, pattern))
 
 
+def _path_part(uri: str) -> str:
+    """The path of a URI or plain path, with repeated slashes collapsed ('file:///a' -> '/a')."""
+    path = urlparse(uri).path if "://" in uri or uri.startswith("file:") else uri
+    return "/" + "/".join(p for p in path.split("/") if p)
+
+
 def matching_entries(spark: SparkSession, directory: str, pattern: str) -> list[str]:
     """The entries of `directory` matching `pattern`, each a file or a Spark-written folder.
 
@@ -58,11 +65,11 @@ def matching_entries(spark: SparkSession, directory: str, pattern: str) -> list[
     that matched.
     """
     files = scan_files(spark, directory, pattern).inputFiles()
-    base = directory.rstrip("/") + "/"
+    base = _path_part(directory).rstrip("/") + "/"
     entries = set()
     for f in files:
-        at = f.find(base)
-        rest = f[at + len(base) :] if at >= 0 else os.path.basename(f)
+        path = _path_part(f)
+        rest = path[len(base) :] if path.startswith(base) else os.path.basename(path)
         entries.add(os.path.join(directory, rest.split("/", 1)[0]))
     return sorted(entries)
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterflow.functions.columns import in_calendar_year
+from meterflow.functions.columns import in_calendar_year, instant_to_ntz, ntz_to_instant
 from meterflow.operators.aggregates import partial_sums
 from meterflow.operators.cleaning import clean_trips
 from meterflow.sources.tables import TRIP_KEY, TRIP_SCHEMA
@@ -156,10 +156,11 @@ def hourly_pickup_stream(
         in_calendar_year("tpep_pickup_datetime", year)
     )
     hourly = (
-        stream.withWatermark("tpep_pickup_datetime", HOURLY_LATENESS)
-        .groupBy(F.window("tpep_pickup_datetime", "1 hour"))
+        stream.withColumn("_pickup", ntz_to_instant("tpep_pickup_datetime"))
+        .withWatermark("_pickup", HOURLY_LATENESS)
+        .groupBy(F.window("_pickup", "1 hour"))
         .agg(F.count(F.lit(1)).alias("trips"))
-        .select(F.col("window.start").alias("hour_start"), "trips")
+        .select(instant_to_ntz(F.col("window.start")).alias("hour_start"), "trips")
     )
     write_update_log(hourly, log, checkpoint)
     return latest_per_key(spark, log, ["hour_start"])
