@@ -48,7 +48,7 @@ def keyed_random_split(
     return df.withColumn("split", side)
 
 
-def test_size(n: int, test_fraction: float) -> int:
+def holdout_size(n: int, test_fraction: float) -> int:
     """Test rows of an exact split: ceil(test_fraction * n), computed without float drift."""
     f = Fraction(str(test_fraction))
     return -((-n * f.numerator) // f.denominator)
@@ -107,7 +107,7 @@ def exact_split(df: DataFrame, key: str = "trip_id", test_fraction: float = 0.2,
     """
     ids = df.select(key).dropDuplicates([key]).withColumn("_all", F.lit(0))
     out = _first_k_per_stratum(
-        ids, key, ["_all"], lambda sizes: {s: test_size(n, test_fraction) for s, n in sizes.items()}, seed
+        ids, key, ["_all"], lambda sizes: {s: holdout_size(n, test_fraction) for s, n in sizes.items()}, seed
     )
     return out.drop("_all")
 
@@ -119,7 +119,7 @@ def stratified_quotas(class_counts: dict, test_fraction: float = 0.2) -> dict:
     train place is a test id.
     """
     n = sum(class_counts.values())
-    train_total = n - test_size(n, test_fraction)
+    train_total = n - holdout_size(n, test_fraction)
     labels = sorted(class_counts)
     train = {c: (train_total * class_counts[c]) // n for c in labels} if n else {}
     left = train_total - sum(train.values())
