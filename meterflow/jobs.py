@@ -209,6 +209,10 @@ def stratified_split_job(spark: SparkSession, root: str) -> DataFrame:
     return stratified_split(banded).select("trip_id", "fare_class", "split")
 
 
+def random_split_membership(spark: SparkSession, root: str) -> DataFrame:
+    return experiments.random_split_membership(_trips(spark, root))
+
+
 def split_sizes(spark: SparkSession, root: str) -> DataFrame:
     return experiments.split_sizes(_trips(spark, root))
 

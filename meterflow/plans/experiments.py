@@ -62,6 +62,24 @@ def materialized(*frames: DataFrame) -> Iterator[tuple[DataFrame, ...]]:
             df.unpersist()
 
 
+def random_split_membership(trips: DataFrame, weights: tuple[float, float] = (0.8, 0.2), seed: int = SEED) -> DataFrame:
+    """trip_id and split of Spark's seeded `randomSplit` over the model input, as a notebook run builds it.
+
+    The model input is built the same way (features and fare selected,
+    missing values dropped, positives kept, features assembled) with trip_id
+    carried as the last column, so each partition sorts as it would without
+    it and Spark's per-partition Bernoulli draws land on the same rows.
+    Membership depends on how the input file is split into partitions, as
+    it does for any `randomSplit`; for a partition-independent split use
+    `keyed_random_split`.
+    """
+    data = fare_model_input(trips).select("features", "label", TRIP_KEY)
+    train, test = data.randomSplit(list(weights), seed)
+    return train.select(TRIP_KEY, F.lit(TRAIN).alias("split")).unionByName(
+        test.select(TRIP_KEY, F.lit(TEST).alias("split"))
+    )
+
+
 def spread_for_training(df: DataFrame) -> DataFrame:
     """Give iterative training at least one partition per core.
 

@@ -75,7 +75,10 @@ GROUP BY z.Zone
 
 def borough_trip_matrix(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips and mean total charge per (pickup borough, dropoff borough), one row per trip_id."""
-    distinct = dedupe_by_key(trips.select(TRIP_KEY, "PULocationID", "DOLocationID", "total_amount"))
+    located = trips.select(TRIP_KEY, "PULocationID", "DOLocationID", "total_amount").where(
+        F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull()
+    )
+    distinct = dedupe_by_key(located)
     boroughs = zones_by_int_key(zones).select("LocationID", "Borough")
     pu = lookup_join(distinct, boroughs.withColumnRenamed("Borough", "pu_borough"), "PULocationID", "LocationID")
     both = lookup_join(

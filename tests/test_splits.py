@@ -75,3 +75,24 @@ def test_split_sizes_report(spark, sf001):
     sizes = {r["split"]: r["rows"] for r in split_sizes(trips(spark, sf001)).collect()}
     n = clean_trips(trips(spark, sf001)).select("trip_id").distinct().count()
     assert sizes == {"test": holdout_size(n, 0.2), "train": n - holdout_size(n, 0.2)}
+
+
+def test_random_split_membership_follows_spark_random_split(spark, sf001):
+    from pyspark.ml.feature import VectorAssembler
+
+    from meterflow.plans.experiments import random_split_membership
+    from meterflow.sources.tables import FEATURES
+
+    raw = trips(spark, sf001)
+    ours = random_split_membership(raw)
+    # The model input as a notebook builds it, with no row key at all.
+    df = raw.select(*FEATURES, "fare_amount").dropna().where("fare_amount > 0 AND trip_distance > 0 AND passenger_count > 0")
+    ml = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="skip").transform(df)
+    _, test = ml.select("features", F.col("fare_amount").alias("label")).randomSplit([0.8, 0.2], seed=42)
+    want = sorted((tuple(r.features.toArray()), r.label) for r in test.collect())
+    rows = raw.dropDuplicates(["trip_id"]).select("trip_id", *FEATURES, "fare_amount")
+    got = sorted(
+        (tuple(float(r[f]) for f in FEATURES), r["fare_amount"])
+        for r in ours.where("split = 'test'").join(rows, "trip_id").collect()
+    )
+    assert got == want
