@@ -78,9 +78,9 @@ def fare_band(fare: str | Column = "fare_amount", edges: Sequence[float] = FARE_
 
 def fare_band_lower_edge(band: str | Column, edges: Sequence[float] = FARE_BAND_EDGES) -> Column:
     """The fare at which a band starts; NULL for band 0, which has no lower edge."""
-    expr = F.when(F.lit(False), F.lit(None).cast("double"))
-    for k, edge in enumerate(edges, start=1):
-        expr = expr.when(as_column(band) == F.lit(k), F.lit(float(edge)))
+    expr = F.lit(None).cast("double")
+    for k, edge in reversed(list(enumerate(edges, start=1))):
+        expr = F.when(as_column(band) == F.lit(k), F.lit(float(edge))).otherwise(expr)
     return expr
 
 
@@ -147,7 +147,7 @@ LIBRARY_NAMES = ("PySpark", "Dask", "Joblib")
 def canonical_library(c: str | Column, names: Sequence[str] = LIBRARY_NAMES) -> Column:
     """Trim blanks and match a library label case-insensitively to its canonical name."""
     key = F.lower(F.trim(as_column(c)))
-    expr = F.when(F.lit(False), F.lit(None).cast("string"))
-    for name in names:
-        expr = expr.when(key == F.lit(name.lower()), F.lit(name))
-    return expr.otherwise(F.trim(as_column(c)))
+    expr = F.trim(as_column(c))
+    for name in reversed(names):
+        expr = F.when(key == F.lit(name.lower()), F.lit(name)).otherwise(expr)
+    return expr

@@ -50,18 +50,14 @@ def group_mean(
     return src.groupBy(*keys).agg(F.avg(missing_safe(df, value)).alias(alias or f"mean_{value}"))
 
 
-def partial_sums(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per-group `<value>`-sum and count of present values for one slice of the data.
+def partial_sums(df: DataFrame, keys: Sequence[str], value: str, prefix: str = "fare") -> DataFrame:
+    """Per-group `<prefix>_sum` and `<prefix>_count` (present values) of `value` for one slice of the data.
 
     Stored summaries of this shape can be merged later (see `merge_partial_means`)
     without rescanning the rows.
     """
     v = missing_safe(df, value)
-    short = value.removesuffix("_amount")
-    return df.groupBy(*keys).agg(
-        F.sum(v).alias(f"{short}_sum"),
-        F.count(v).alias(f"{short}_count"),
-    )
+    return df.groupBy(*keys).agg(F.sum(v).alias(f"{prefix}_sum"), F.count(v).alias(f"{prefix}_count"))
 
 
 def merge_partial_means(

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -64,7 +64,7 @@ def per_class_metrics(
     as_pred = cm.groupBy(*group, F.col("prediction").alias("fare_class")).agg(F.sum("rows").alias("predicted"))
     joined = as_label.join(as_pred, [*group, "fare_class"], "full_outer").fillna(0, ["support", "tp", "predicted"])
 
-    def ratio(num: str, den) -> F.Column:
+    def ratio(num: str, den: Column) -> Column:
         return F.when(den == 0, F.lit(0.0)).otherwise(F.col(num) / den)
 
     return joined.select(

@@ -1,4 +1,4 @@
-"""Small trip tables built by the tests, with the awkward rows real feeds carry."""
+"""Small trip tables made up for the tests, with the awkward rows real feeds carry."""
 
 from __future__ import annotations
 

@@ -98,3 +98,17 @@ def test_elapsed_text_and_library_labels(spark):
     assert out[1]["s"] == pytest.approx(86400 + 7384.5) and out[1]["lib"] == "Dask"
     assert out[2]["s"] is None and out[3]["s"] is None and out[2]["lib"] == "Joblib"
     assert not math.isnan(out[0]["s"])
+
+
+def test_schema_drift_between_layouts(spark):
+    from meterflow.plans.data_quality import schema_drift_report
+
+    current = spark.createDataFrame([], "trip_id bigint, VendorID int, passenger_count bigint, Airport_fee double, cbd_congestion_fee double")
+    legacy = spark.createDataFrame([], "trip_id bigint, VendorID bigint, passenger_count double, airport_fee double, extra_col string")
+    got = {tuple(r) for r in schema_drift_report(spark, current, legacy).collect()}
+    assert got == {
+        ("vendorid", "int", "bigint", "bigint"),
+        ("passenger_count", "bigint", "double", "double"),
+        ("cbd_congestion_fee", "double", None, "double"),
+        ("extra_col", None, "string", "string"),
+    }

@@ -75,3 +75,14 @@ def test_model_report_writes_both_tasks(spark, trips, scratch):
     assert report.loc["regression", "r2"] >= 0.55 and report.loc["classification", "accuracy"] >= 0.6
     header = open([os.path.join(scratch, "results.csv", f) for f in os.listdir(os.path.join(scratch, "results.csv")) if f.endswith(".csv")][0]).readline()
     assert header.strip().split(",")[:3] == ["library", "task", "model"]
+
+
+def test_band_predictions_beat_the_majority_band(trips):
+    for l2 in (False, True):
+        p = experiments.logistic_band_predictions(trips, l2=l2).toPandas()
+        accuracy = (p.label == p.prediction).mean()
+        majority = p.label.value_counts(normalize=True).max()
+        assert accuracy >= 0.6 and accuracy > majority
+        assert set(p.prediction.unique()) <= {0.0, 1.0, 2.0}
+        if l2:
+            assert p.trip_id.is_unique
