@@ -279,6 +279,10 @@ def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
     return prediction_metrics.confusion_matrix(_scored(spark, root))
 
 
+def regression_error_by_fare_band(spark: SparkSession, root: str) -> DataFrame:
+    return prediction_metrics.regression_error_by_fare_band(_scored(spark, root))
+
+
 def per_class_metrics(spark: SparkSession, root: str) -> DataFrame:
     return prediction_metrics.per_class_metrics(_scored(spark, root))
 

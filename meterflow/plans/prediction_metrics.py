@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.functions.columns import fare_band
 from meterflow.operators import metrics
 
 
@@ -95,3 +96,23 @@ SELECT p.model,
   avg(precision) AS precision_macro, avg(recall) AS recall_macro, avg(f1) AS f1_macro
 FROM p GROUP BY p.model
 """
+
+
+def regression_error_by_fare_band(scored: DataFrame) -> DataFrame:
+    """Per regression model and true fare band: rows, mae and bias (mean prediction - label).
+
+    Shows where a fare model errs: short cheap trips or long expensive ones.
+    """
+    reg = _task(scored, "regression").withColumn("fare_class", fare_band("label"))
+    err = F.col("prediction") - F.col("label")
+    return reg.groupBy("model", "fare_class").agg(
+        F.count(F.lit(1)).alias("rows"), F.avg(F.abs(err)).alias("mae"), F.avg(err).alias("bias")
+    )
+
+
+REGRESSION_ERROR_BY_FARE_BAND_SQL = """
+SELECT model,
+  CAST(CASE WHEN label >= 40 THEN 2 WHEN label >= 15 THEN 1 ELSE 0 END AS INTEGER) AS fare_class,
+  count(*) AS rows, avg(abs(prediction - label)) AS mae, avg(prediction - label) AS bias
+FROM scored_trips WHERE task = 'regression' GROUP BY 1, 2
+"""

@@ -63,6 +63,7 @@ def test_metrics_agree_with_mllib_evaluators(spark, sf001):
         (prediction_metrics.classification_metrics_macro, prediction_metrics.CLASSIFICATION_METRICS_MACRO_SQL),
         (prediction_metrics.confusion_matrix, prediction_metrics.CONFUSION_MATRIX_SQL),
         (prediction_metrics.per_class_metrics, prediction_metrics.PER_CLASS_METRICS_SQL),
+        (prediction_metrics.regression_error_by_fare_band, prediction_metrics.REGRESSION_ERROR_BY_FARE_BAND_SQL),
     ],
 )
 def test_stored_prediction_metrics_match_sql(spark, data_root, job, sql):
