@@ -81,9 +81,14 @@ FROM trip_records GROUP BY source_month, passenger_count
 
 
 def store_monthly_partial_sums(trips: DataFrame, out: str, mode: str = "overwrite") -> DataFrame:
-    """Write the monthly partial sums as a table partitioned by month; returns it read back."""
-    write_parquet(monthly_fare_partial_sums(trips), out, mode=mode, partition_by=["source_month"])
-    return trips.sparkSession.read.parquet(out)
+    """Write the monthly partial sums as a table partitioned by month; returns it read back.
+
+    The read declares the written schema, so month folders are read as text
+    rather than having a type guessed from their names.
+    """
+    sums = monthly_fare_partial_sums(trips)
+    write_parquet(sums, out, mode=mode, partition_by=["source_month"])
+    return trips.sparkSession.read.schema(sums.schema).parquet(out)
 
 
 def merged_partial_means(partials: DataFrame) -> DataFrame:
