@@ -54,13 +54,23 @@ def holdout_size(n: int, test_fraction: float) -> int:
     return -((-n * f.numerator) // f.denominator)
 
 
-def _first_k_per_stratum(ids: DataFrame, key: str, strata: Sequence[str], quota_of, seed: int) -> DataFrame:
-    """Mark the first `quota_of(sizes)[stratum]` ids of each stratum, in (hash, key) order, as test.
+def _join_on(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str) -> DataFrame:
+    """Equi-join on `cols` where NULL matches NULL (a NULL class is a stratum like any other)."""
+    renamed = right.select(*[F.col(c).alias(f"_right_{c}") if c in cols else F.col(c) for c in right.columns])
+    cond = [F.col(c).eqNullSafe(F.col(f"_right_{c}")) for c in cols]
+    return left.join(renamed, cond, how).drop(*[f"_right_{c}" for c in cols])
 
-    `quota_of` receives the number of ids per stratum, read off the same small
-    bucket-count table that locates the boundaries.
+
+def split_rule(ids: DataFrame, key: str, strata: Sequence[str], quota_of, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Where each stratum's test quota ends in (hash, key) order.
+
+    `ids` holds one row per key. `quota_of` receives the number of ids per
+    stratum (read off the bucket-count table) and returns each stratum's test
+    count. Returns `bounds` (per stratum: the boundary bucket `_bb`) and
+    `edge` (the test keys inside the boundary buckets). Keys in buckets below
+    the boundary are test, above it train.
     """
-    hashed = ids.withColumn("_h", key_hash(key, seed)).withColumn("_b", F.substring("_h", 1, BUCKET_DIGITS))
+    hashed = ids.withColumn("_b", F.substring(key_hash(key, seed), 1, BUCKET_DIGITS))
     counts = hashed.groupBy(*strata, "_b").agg(F.count(F.lit(1)).alias("_n")).collect()
 
     by_stratum: dict[tuple, list[tuple[str, int]]] = {}
@@ -80,23 +90,39 @@ def _first_k_per_stratum(ids: DataFrame, key: str, strata: Sequence[str], quota_
                 break
             seen += n
 
-    spark = ids.sparkSession
-    bounds = spark.createDataFrame(
+    bounds = ids.sparkSession.createDataFrame(
         [(*s, b, r) for s, (b, r) in boundary.items()],
         schema=ids.select(*strata).schema.add("_bb", "string").add("_take", "long"),
     )
     # One row per stratum: small by construction, so the broadcast has a proven bound.
-    marked = hashed.join(F.broadcast(bounds), list(strata), "left")
-    settled = marked.where(F.col("_b") != F.col("_bb")).select(
-        key, *strata, F.when(F.col("_b") < F.col("_bb"), F.lit(TEST)).otherwise(F.lit(TRAIN)).alias("split")
-    )
-    order = Window.partitionBy(*strata).orderBy("_h", key)
+    in_edge = _join_on(hashed, F.broadcast(bounds), strata, "inner").where(F.col("_b") == F.col("_bb"))
+    order = Window.partitionBy(*strata).orderBy(key_hash(key, seed), key)
     edge = (
-        marked.where(F.col("_b") == F.col("_bb"))
-        .withColumn("_r", F.row_number().over(order))
-        .select(key, *strata, F.when(F.col("_r") <= F.col("_take"), F.lit(TEST)).otherwise(F.lit(TRAIN)).alias("split"))
+        in_edge.withColumn("_r", F.row_number().over(order))
+        .where(F.col("_r") <= F.col("_take"))
+        .select(key, *strata)
+    )
+    return bounds.select(*strata, "_bb"), edge
+
+
+def apply_split(rows: DataFrame, key: str, strata: Sequence[str], bounds: DataFrame, edge: DataFrame, seed: int) -> DataFrame:
+    """Add `split` to every row (repeats included) by the rule of `split_rule`.
+
+    Rows away from the boundary are decided by their hash bucket alone, with
+    no shuffle; only rows of the boundary buckets (about 1 / 65,536 of the
+    data) are joined to the boundary's test keys.
+    """
+    tagged = _join_on(rows.withColumn("_b", F.substring(key_hash(key, seed), 1, BUCKET_DIGITS)), F.broadcast(bounds), strata, "left")
+    settled = tagged.where(F.col("_b") != F.col("_bb")).withColumn(
+        "split", F.when(F.col("_b") < F.col("_bb"), F.lit(TEST)).otherwise(F.lit(TRAIN))
+    )
+    at_edge = (
+        tagged.where(F.col("_b") == F.col("_bb"))
+        .transform(lambda d: _join_on(d, edge.withColumn("_test", F.lit(True)), [key, *strata], "left"))
+        .withColumn("split", F.when(F.col("_test"), F.lit(TEST)).otherwise(F.lit(TRAIN)))
+        .drop("_test")
     )
-    return settled.unionByName(edge)
+    return settled.unionByName(at_edge).drop("_b", "_bb")
 
 
 def exact_split(df: DataFrame, key: str = "trip_id", test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
@@ -105,11 +131,16 @@ def exact_split(df: DataFrame, key: str = "trip_id", test_fraction: float = 0.2,
     The test keys are the first ones in seeded hash order, so the choice is
     pseudo-random, repeatable and independent of partitioning.
     """
-    ids = df.select(key).dropDuplicates([key]).withColumn("_all", F.lit(0))
-    out = _first_k_per_stratum(
+    return label_exact_split(df.select(key).dropDuplicates([key]), key, test_fraction, seed)
+
+
+def label_exact_split(rows: DataFrame, key: str = "trip_id", test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
+    """`rows` with `split` by the exact split of their distinct keys; repeats of a key share a side."""
+    ids = rows.select(key).dropDuplicates([key]).withColumn("_all", F.lit(0))
+    bounds, edge = split_rule(
         ids, key, ["_all"], lambda sizes: {s: holdout_size(n, test_fraction) for s, n in sizes.items()}, seed
     )
-    return out.drop("_all")
+    return apply_split(rows.withColumn("_all", F.lit(0)), key, ["_all"], bounds, edge, seed).drop("_all")
 
 
 def stratified_quotas(class_counts: dict, test_fraction: float = 0.2) -> dict:
@@ -133,10 +164,18 @@ def stratified_split(
     df: DataFrame, key: str = "trip_id", label: str = "fare_class", test_fraction: float = 0.2, seed: int = 42
 ) -> DataFrame:
     """One row per distinct key with its `label` and `split`, class proportions preserved exactly."""
-    ids = df.select(key, label).dropDuplicates([key])
+    return label_stratified_split(df.select(key, label).dropDuplicates([key]), key, label, test_fraction, seed)
+
+
+def label_stratified_split(
+    rows: DataFrame, key: str = "trip_id", label: str = "fare_class", test_fraction: float = 0.2, seed: int = 42
+) -> DataFrame:
+    """`rows` with `split` by the stratified exact split of their distinct keys; repeats share a side."""
+    ids = rows.select(key, label).dropDuplicates([key])
 
     def quotas(sizes: dict) -> dict:
         per_class = stratified_quotas({s[0]: n for s, n in sizes.items()}, test_fraction)
         return {(c,): q for c, q in per_class.items()}
 
-    return _first_k_per_stratum(ids, key, [label], quotas, seed)
+    bounds, edge = split_rule(ids, key, [label], quotas, seed)
+    return apply_split(rows, key, [label], bounds, edge, seed)

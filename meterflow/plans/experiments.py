@@ -28,7 +28,14 @@ from meterflow.operators.models import (
     logistic_regression,
 )
 from meterflow.operators.rows import dedupe_by_key
-from meterflow.operators.splits import TEST, TRAIN, exact_split, keyed_random_split, stratified_split
+from meterflow.operators.splits import (
+    TEST,
+    TRAIN,
+    exact_split,
+    keyed_random_split,
+    label_exact_split,
+    label_stratified_split,
+)
 from meterflow.sources.files import scan_csv, write_csv
 from meterflow.sources.tables import TRIP_KEY
 
@@ -113,8 +120,7 @@ def keyed_sets(data: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def exact_sets(data: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Train rows (repeats kept) and one test row per id of the exact ceil(20%) split."""
-    sides = exact_split(data, TRIP_KEY, TEST_FRACTION, SEED)
-    split = data.join(sides, TRIP_KEY, "inner")
+    split = label_exact_split(data, TRIP_KEY, TEST_FRACTION, SEED)
     return (
         split.where(F.col("split") == TRAIN).drop("split"),
         dedupe_by_key(split.where(F.col("split") == TEST).drop("split")),
@@ -123,8 +129,8 @@ def exact_sets(data: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def stratified_sets(data: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Train rows (repeats kept) and one test row per id of the stratified exact split by label."""
-    sides = stratified_split(data.withColumn("_band", F.col("label").cast("int")), TRIP_KEY, "_band", TEST_FRACTION, SEED)
-    split = data.join(sides.drop("_band"), TRIP_KEY, "inner")
+    banded = data.withColumn("_band", F.col("label").cast("int"))
+    split = label_stratified_split(banded, TRIP_KEY, "_band", TEST_FRACTION, SEED).drop("_band")
     return (
         split.where(F.col("split") == TRAIN).drop("split"),
         dedupe_by_key(split.where(F.col("split") == TEST).drop("split")),
