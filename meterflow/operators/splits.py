@@ -6,7 +6,9 @@ partitioning, reruns or cluster size, and rows sharing a key share a side.
 Exact-size splits never rank all rows in one task. The ids are spread over
 hash buckets (the first hex digits of the hash); a small per-bucket count table
 shows which bucket the size boundary falls in, and only that bucket's ids are
-ranked. Buckets hold about n / 65,536 ids each, whatever the data size.
+ranked. Buckets hold about n / 65,536 ids each, whatever the data size. Rows
+are then labelled by their bucket, so a table with repeated keys gets its
+split without being joined to the id table.
 """
 
 from __future__ import annotations
