@@ -100,20 +100,6 @@ def in_calendar_year(ts: str | Column, year: int) -> Column:
     return (c >= ntz(f"{year:04d}-01-01 00:00:00")) & (c < ntz(f"{year + 1:04d}-01-01 00:00:00"))
 
 
-def ntz_to_instant(ts: str | Column) -> Column:
-    """A TIMESTAMP_NTZ as the TIMESTAMP with the same UTC wall clock, independent of the session time zone.
-
-    Event-time operators (watermarks, windows) need TIMESTAMP; reading the clock
-    as UTC keeps hour windows on the clock's own hours.
-    """
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", ntz("1970-01-01 00:00:00"), as_column(ts)))
-
-
-def instant_to_ntz(ts: str | Column) -> Column:
-    """Inverse of `ntz_to_instant`: the UTC wall clock of a TIMESTAMP as TIMESTAMP_NTZ."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(as_column(ts)), ntz("1970-01-01 00:00:00"))
-
-
 def minutes_between(start: str | Column, end: str | Column) -> Column:
     """(end - start) in minutes as a double, negative when end is earlier."""
     micros = F.timestamp_diff("MICROSECOND", as_column(start), as_column(end))

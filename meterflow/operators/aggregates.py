@@ -79,7 +79,3 @@ def merge_partial_means(
 def sum_defined(c: Column) -> Column:
     """Sum of an expression over the rows where it is defined (neither NULL nor NaN)."""
     return F.sum(F.nanvl(c, F.lit(None).cast("double")))
-
-
-def float_columns(df: DataFrame) -> list[str]:
-    return [f.name for f in df.schema.fields if is_floating(f.dataType)]

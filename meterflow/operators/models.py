@@ -68,7 +68,6 @@ def gbt_regressor(
 # gradient of squared loss, 2 * (label - prediction), so its step size is half
 # the learning rate applied to the residual.
 LONG_PRESET = {"max_iter": 100, "max_depth": 6, "step_size": 0.05, "max_bins": 256, "seed": 42}
-LONG_PRESET_LEARNING_RATE = 0.1
 
 
 def logistic_regression(max_iter: int = 100, reg_param: float = 0.0, standardization: bool = True) -> LogisticRegression:

@@ -181,3 +181,29 @@ def label_stratified_split(
 
     bounds, edge = split_rule(ids, key, [label], quotas, seed)
     return apply_split(rows, key, [label], bounds, edge, seed)
+
+
+def label_exact_rows(
+    rows: DataFrame, key: str = "trip_id", label: str | None = None, test_fraction: float = 0.2, seed: int = 42
+) -> DataFrame:
+    """`rows` with `split`: exactly ceil(test_fraction * n) of the n rows in test, by class if `label` is given.
+
+    Rows that repeat a key share a side, by the keyed split; keys with a single
+    row then fill what each class still lacks, in seeded hash order. Only where
+    these are too few does a class keep fewer test rows than its quota.
+    """
+    stratum = label or "_all"
+    rows = rows if label else rows.withColumn("_all", F.lit(0))
+    counted = rows.withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy(key)))
+    repeated = keyed_random_split(counted.where(F.col("_copies") > 1), key, test_fraction, seed)
+    single = counted.where(F.col("_copies") == 1)
+    totals = {r[0]: r[1] for r in rows.groupBy(stratum).count().collect()}
+    taken = {r[0]: r[1] for r in repeated.where(F.col("split") == TEST).groupBy(stratum).count().collect()}
+    quotas = stratified_quotas(totals, test_fraction) if label else {c: holdout_size(n, test_fraction) for c, n in totals.items()}
+
+    def lacking(singles: dict) -> dict:
+        return {s: min(max(quotas[s[0]] - taken.get(s[0], 0), 0), n) for s, n in singles.items()}
+
+    bounds, edge = split_rule(single.select(key, stratum), key, [stratum], lacking, seed)
+    labelled = apply_split(single, key, [stratum], bounds, edge, seed).unionByName(repeated)
+    return labelled.drop("_copies") if label else labelled.drop("_copies", "_all")

@@ -32,7 +32,7 @@ DEDUPED_COLUMNS = (
 
 def dedupe_trip_records(trips: DataFrame) -> DataFrame:
     """One row per trip_id with the record's columns unchanged."""
-    return dedupe_by_key(trips.select(*DEDUPED_COLUMNS), [TRIP_KEY])
+    return trips.select(*DEDUPED_COLUMNS).distinct()
 
 
 DEDUPE_TRIP_RECORDS_SQL = f"""

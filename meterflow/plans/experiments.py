@@ -33,6 +33,7 @@ from meterflow.operators.splits import (
     TRAIN,
     exact_split,
     keyed_random_split,
+    label_exact_rows,
     label_exact_split,
     label_stratified_split,
 )
@@ -42,6 +43,8 @@ from meterflow.sources.tables import TRIP_KEY
 LIBRARY = "PySpark"
 SEED = 42
 TEST_FRACTION = 0.2
+MIN_TRAINING_PARTITIONS = 8
+TRAINING_PARTITION_ROWS = 500_000
 
 REGRESSION_ROW = "library string, task string, model string, train_time double, mae double, mse double, rmse double, r2 double"
 WEIGHTED_ROW = (
@@ -88,14 +91,13 @@ def random_split_membership(trips: DataFrame, weights: tuple[float, float] = (0.
 
 
 def spread_for_training(df: DataFrame) -> DataFrame:
-    """Give iterative training at least one partition per core.
+    """Deal training rows by trip id into a number of partitions that only their count decides.
 
-    A small table may arrive as one Parquet row group, i.e. one task; every
-    boosting round would then run on one core. Larger inputs already have
-    enough partitions and are left as they are.
+    Boosted trees depend on how rows are dealt out and ordered; this way a fit
+    is the same on any number of cores.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    partitions = max(MIN_TRAINING_PARTITIONS, -(-df.count() // TRAINING_PARTITION_ROWS))
+    return df.repartition(partitions, TRIP_KEY).sortWithinPartitions(TRIP_KEY)
 
 
 def fare_model_input(trips: DataFrame) -> DataFrame:
@@ -137,6 +139,13 @@ def stratified_sets(data: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
+def row_exact_sets(data: DataFrame, by_label: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Train and test rows, repeats kept on both sides: exactly ceil(20%) of all rows in test, with `by_label` by fare band."""
+    banded = data.withColumn("_band", F.col("label").cast("int")) if by_label else data
+    split = label_exact_rows(banded, TRIP_KEY, "_band" if by_label else None, TEST_FRACTION, SEED).drop("_band")
+    return split.where(F.col("split") == TRAIN).drop("split"), split.where(F.col("split") == TEST).drop("split")
+
+
 def _fit(estimator, train: DataFrame):
     start = time.perf_counter()
     model = estimator.fit(train)
@@ -175,7 +184,7 @@ def logistic_band_predictions(trips: DataFrame, l2: bool = False) -> DataFrame:
 def regression_experiment(trips: DataFrame, long: bool = False) -> DataFrame:
     """One row: library, task, model, train_time and hold-out mae, mse, rmse, r2."""
     spark = trips.sparkSession
-    train, test = (exact_sets if long else keyed_sets)(fare_model_input(trips))
+    train, test = (row_exact_sets if long else keyed_sets)(fare_model_input(trips))
     estimator = gbt_regressor(**LONG_PRESET) if long else gbt_regressor()
     with materialized(spread_for_training(train), test) as (kept_train, kept_test):
         kept_train.count()  # fill the cache first so that train_time covers fitting only
@@ -190,7 +199,8 @@ def regression_experiment(trips: DataFrame, long: bool = False) -> DataFrame:
 def classification_experiment(trips: DataFrame, l2: bool = False) -> DataFrame:
     """One row: library, task, model, train_time, accuracy and weighted (or, with l2, macro) P / R / F1."""
     spark = trips.sparkSession
-    train, test = (stratified_sets if l2 else keyed_sets)(band_model_input(trips))
+    data = band_model_input(trips)
+    train, test = row_exact_sets(data, by_label=True) if l2 else keyed_sets(data)
     with materialized(spread_for_training(train), test) as (kept_train, kept_test):
         n_train = kept_train.count()
         kept_test.count()

@@ -2,13 +2,16 @@
 
 Jobs that write intermediate results (stream checkpoints, split tables,
 reports) put them under the folder the cluster names in
-`spark.checkpoint.dir`, which every executor can reach. The library never
-picks a machine-local folder on its own.
+`spark.checkpoint.dir`, which every executor can reach. Only where Spark runs
+in local mode, so that all tasks share one machine, may it be unset; a
+temporary folder is taken then.
 """
 
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,6 +24,9 @@ class NoSharedFolder(RuntimeError):
 def shared_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, from `spark.checkpoint.dir` or `setCheckpointDir`."""
     folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not folder and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="meterflow-"))
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise NoSharedFolder("set spark.checkpoint.dir to a folder that all executors can reach")
     return folder

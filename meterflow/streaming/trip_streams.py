@@ -23,19 +23,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from meterflow.functions.columns import in_calendar_year, instant_to_ntz, ntz_to_instant
+from meterflow.functions.columns import in_calendar_year
 from meterflow.operators.aggregates import partial_sums
 from meterflow.operators.cleaning import clean_trips
+from meterflow.operators.rows import dedupe_by_key
 from meterflow.sources.tables import TRIP_KEY, TRIP_SCHEMA
 
-# Event-time lateness accepted by the hourly counts: records delivered in the
-# following month's file can be up to two months behind the newest pickup.
-HOURLY_LATENESS = "62 days"
-# How long a trip id is remembered for de-duplication, measured in delivery
-# (file) months; copies of a record arrive in the same file.
-DEDUPE_HORIZON = "31 days"
+# A month may be delivered long after newer ones, with its old file time. By
+# default Spark passes over files a week older than the newest it has seen.
+MAX_FILE_AGE = "36500d"
 REPORT_YEAR = 2025
 
 
@@ -47,6 +45,7 @@ def file_stream(
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", False)
+        .option("maxFileAge", MAX_FILE_AGE)
         .parquet(source)
     )
 
@@ -117,16 +116,31 @@ def dedupe_trip_stream(
 ) -> DataFrame:
     """Emit each trip record once, even when its copy comes in a later batch; returns the table.
 
-    Ids are remembered per delivery month with a watermark on the file month,
-    so the de-duplication state holds about two months of ids, not all of
-    history. Pickup times are not used for this: broken meter clocks put some
-    of them years away.
+    Copies of a record carry the same delivery month, whenever they arrive. A
+    batch drops repeats within itself and then the ids that earlier batches
+    wrote for its months, so months may come late, out of order or in parts.
+    Each batch writes `batch_id=<n>`, split by month; a replay overwrites only
+    its own rows, and only the batch's months are read back.
     """
-    stream = file_stream(spark, source, files_per_batch=files_per_batch)
-    keyed = stream.withColumn("_delivered", F.to_timestamp(F.col("source_month"), "yyyy-MM"))
-    deduped = keyed.withWatermark("_delivered", DEDUPE_HORIZON).dropDuplicates([TRIP_KEY, "_delivered"])
-    append_to_table(deduped.drop("_delivered"), table, checkpoint)
-    return spark.read.parquet(table)
+    written = StructType([*TRIP_SCHEMA.fields, StructField("batch_id", LongType())])
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        new = dedupe_by_key(batch)
+        if batch_id > 0:
+            months = [r[0] for r in batch.select("source_month").distinct().collect()]
+            seen = spark.read.schema(written).parquet(table).where(F.col("source_month").isin(months) & (F.col("batch_id") < batch_id))
+            new = new.join(seen.select(TRIP_KEY), TRIP_KEY, "left_anti")
+        new.write.mode("overwrite").partitionBy("source_month").parquet(os.path.join(table, f"batch_id={batch_id}"))
+
+    query = (
+        file_stream(spark, source, files_per_batch=files_per_batch)
+        .writeStream.foreachBatch(write_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return spark.read.schema(written).parquet(table).select(*TRIP_SCHEMA.names)
 
 
 def zone_fare_mean_stream(spark: SparkSession, source: str, log: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
@@ -146,24 +160,26 @@ def zone_fare_mean_stream(spark: SparkSession, source: str, log: str, checkpoint
 def hourly_pickup_stream(
     spark: SparkSession, source: str, log: str, checkpoint: str, files_per_batch: int = 1, year: int = REPORT_YEAR
 ) -> DataFrame:
-    """Trips per clock hour of pickup, in event time, over the year's pickups; returns the current counts.
+    """Trips per clock hour of pickup over the year's pickups; returns the current counts.
 
-    Pickups outside the year are dropped before the watermark so a broken
-    clock cannot move it. Hour windows stay open for records up to
-    HOURLY_LATENESS behind the newest pickup, then their state is dropped.
+    Each batch's counts are stored in its own log folder and added up on read,
+    so a pickup counts however late it is delivered, and no state is kept.
     """
-    stream = file_stream(spark, source, files_per_batch=files_per_batch).where(
-        in_calendar_year("tpep_pickup_datetime", year)
-    )
-    hourly = (
-        stream.withColumn("_pickup", ntz_to_instant("tpep_pickup_datetime"))
-        .withWatermark("_pickup", HOURLY_LATENESS)
-        .groupBy(F.window("_pickup", "1 hour"))
-        .agg(F.count(F.lit(1)).alias("trips"))
-        .select(instant_to_ntz(F.col("window.start")).alias("hour_start"), "trips")
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        hourly = batch.where(in_calendar_year("tpep_pickup_datetime", year)).groupBy(F.window("tpep_pickup_datetime", "1 hour"))
+        hours = hourly.agg(F.count(F.lit(1)).alias("trips")).select(F.col("window.start").alias("hour_start"), "trips")
+        hours.write.mode("overwrite").parquet(os.path.join(log, f"batch_id={batch_id}"))
+
+    query = (
+        file_stream(spark, source, files_per_batch=files_per_batch)
+        .writeStream.foreachBatch(count)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
     )
-    write_update_log(hourly, log, checkpoint)
-    return latest_per_key(spark, log, ["hour_start"])
+    query.awaitTermination()
+    return spark.read.parquet(log).groupBy("hour_start").agg(F.sum("trips").alias("trips"))
 
 
 def monthly_partial_sum_stream(

@@ -42,7 +42,7 @@ def test_boosted_predictions_short_and_long(trips):
     same = short[short.trip_id.isin(set(long.trip_id))]
     if len(same) > 100:
         same_r2 = 1 - ((same.label - same.prediction) ** 2).sum() / ((same.label - same.label.mean()) ** 2).sum()
-        assert long_r2 >= same_r2 - 0.05
+        assert long_r2 >= same_r2 - 0.02
 
 
 def test_classifiers_meet_the_floor(trips):

@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from meterflow.functions.columns import fare_band
 from meterflow.operators.cleaning import clean_trips
 from meterflow.operators.splits import exact_split, keyed_random_split, stratified_quotas, stratified_split, holdout_size
+from meterflow.plans import experiments
 from meterflow.plans.experiments import split_sizes
 
 
@@ -96,3 +98,17 @@ def test_random_split_membership_follows_spark_random_split(spark, sf001):
         for r in ours.where("split = 'test'").join(rows, "trip_id").collect()
     )
     assert got == want
+
+
+@pytest.mark.parametrize("by_label", [False, True])
+def test_row_exact_sets_fill_the_test_set_and_keep_repeats(spark, sf001, by_label):
+    trips = spark.read.parquet(os.path.join(sf001, "trip_records.parquet"))
+    data = experiments.band_model_input(trips).select("trip_id", "label")
+    train, test = experiments.row_exact_sets(data, by_label)
+    bands = {r[0]: r[1] for r in data.groupBy("label").count().collect()}
+    held_out = {r[0]: r[1] for r in test.groupBy("label").count().collect()}
+    n = sum(bands.values())
+    assert sum(held_out.values()) == -(-n // 5) and train.count() == n - sum(held_out.values())
+    assert train.join(test, "trip_id", "left_semi").count() == 0
+    if by_label:
+        assert held_out == stratified_quotas(bands)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,6 +40,37 @@ def run_in_two_drops(spark, trips, scratch, job):
     return first
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        trip_streams.clean_trip_stream,
+        trip_streams.ingest_trip_files,
+        trip_streams.dedupe_trip_stream,
+        trip_streams.zone_fare_mean_stream,
+        trip_streams.hourly_pickup_stream,
+        trip_streams.monthly_partial_sum_stream,
+    ],
+)
+def test_a_late_month_with_an_old_file_time_counts(spark, trips, tmp_path, job):
+    """January comes after April, in two parts, with files a year older than those already read."""
+    results = []
+    for name, order in (("late", ["2025-04", "2025-01"]), ("in-order", ["2025-01", "2025-04"])):
+        folder = tmp_path / name
+        source, out, checkpoint = (str(folder / p) for p in ("drop/*.parquet", "out", "checkpoint"))
+        for month in order:
+            for part in (0, 1) if name == "late" else (None,):
+                rows = trips.where(F.col("source_month") == month)
+                path = folder / "drop" / f"{month}-{part}.parquet"
+                (rows if part is None else rows.where(F.col("DOLocationID") % 2 == part)).coalesce(1).write.parquet(str(path))
+                if order[0] != month and name == "late":
+                    old = time.time() - 365 * 86400
+                    for file in [*path.iterdir(), path]:
+                        os.utime(file, (old, old))
+            result = job(spark, source, out, checkpoint)
+        results.append(rows_of(result.toPandas()))
+    assert results[0] == results[1]
+
+
 def test_clean_stream_equals_batch_cleaning(spark, trips, scratch):
     got = run_in_two_drops(spark, trips, scratch, trip_streams.clean_trip_stream)
     assert got == rows_of(clean_trips(trips).toPandas())
