@@ -2,8 +2,8 @@
 
 Two documents are linked when their n-gram sets overlap enough. Candidates
 come from prefix filtering: with n-grams in one common order, rarest first,
-linked documents share one of their first few. A fixed-size table of
-frequencies over hashed n-grams gives that order. Documents that share such an
+linked documents share one of their first few. Documents too few of whose
+n-grams stand anywhere else are settled at once. Documents that share such an
 n-gram, directly or through others, form a cluster; within a cluster the rows
 of the document-by-n-gram incidence matrix are multiplied block by block,
 which counts the overlaps, and pairs below the bound that follows from their
@@ -14,21 +14,17 @@ all its pairs, so the output stays linear in the number of documents.
 from __future__ import annotations
 
 import hashlib
-import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.llm.blocks import codes, counts_of, in_blocks, known_codes, shared_codes
 from meterflow.llm.linking import components, written
 from meterflow.llm.text import LOWER, WHITE_SPACE, Slice, slices, span_hashes, window_hashes
 
-#: log2 of the number of counters in the frequency table (one byte each when sent to executors).
-TABLE_BITS = 22
-TABLE_PARTS = 64
 #: N-grams (with repeats over documents) that one block of a cluster may hold.
 BLOCK_NGRAMS = 2_000_000
 #: Prefix entries that one key bucket should hold.
@@ -50,61 +46,46 @@ def ngram_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
                 yield window_hashes(words[a:b], int(b - a)) if b > a else words[:0]
 
 
-def counters(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+def shared_ngrams(blocked: DataFrame, size: int, buckets: int) -> DataFrame:
+    """Packed rows that tell each block which of its n-grams stand in several documents."""
 
+    def find(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for document, ngrams in zip(batch.column("row").to_numpy(), ngram_sets(batch.column("text"), size), strict=True):
+            yield codes(ngrams, buckets), np.full(len(ngrams), document)
 
-def rarity(docs: DataFrame, text: str, size: int) -> tuple[np.ndarray, int]:
-    """Log-scaled document frequency by hashed n-gram, and how many n-grams the documents hold together."""
+    return shared_codes(blocked, find)
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, total = np.zeros(1 << TABLE_BITS, np.uint32), 0
-        for batch in batches:
-            for part in slices(batch.column(0)):
-                found = [*ngram_sets(batch.column(0).slice(part.first, part.rows), size)]
-                total += sum(map(len, found))
-                table += np.bincount(counters(np.concatenate(found)), minlength=len(table)).astype(np.uint32)
-        if total:
-            cut = [zlib.compress(x.tobytes(), 1) for x in np.split(table, TABLE_PARTS)]
-            yield pa.RecordBatch.from_pydict({"part": pa.array(range(TABLE_PARTS), pa.int32()), "counts": cut, "total": [total, *[0] * (TABLE_PARTS - 1)]})
-
-    def add(key: tuple, tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, total = np.zeros((1 << TABLE_BITS) // TABLE_PARTS, np.uint64), 0
-        for batch in tables:
-            total += sum(batch.column(2).to_pylist())
-            for counts in batch.column(1):
-                sums += np.frombuffer(zlib.decompress(counts.as_py()), np.uint32)
-        scaled = np.minimum(8 * np.log2(1 + sums.astype(float)), 255).astype(np.uint8)
-        yield pa.RecordBatch.from_pydict({"part": pa.array([key[0].as_py()], pa.int32()), "counts": [scaled.tobytes()], "total": [total]})
-
-    schema = "part int, counts binary, total long"
-    rows = docs.select(text).mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).collect()
-    table = np.zeros((TABLE_PARTS, (1 << TABLE_BITS) // TABLE_PARTS), np.uint8)
-    for row in rows:
-        table[row.part] = np.frombuffer(row.counts, np.uint8)
-    return table.ravel(), sum(row.total for row in rows)
-
-
-def prefix(ngrams: np.ndarray, table: np.ndarray, percent: int) -> np.ndarray:
-    """The n-grams of a set, rarest first, of which any set similar enough shares at least one."""
-    needed = -(-percent * len(ngrams) // 100)
-    order = np.lexsort((ngrams, table[counters(ngrams)]))
-    return ngrams[order[: len(ngrams) - needed + 1]]
-
-
-def describe(docs: DataFrame, key: str, text: str, size: int, percent: int, table: Broadcast) -> DataFrame:
-    """(id, n_ngrams, digest of the set, prefix) for each document."""
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n, digests, prefixes = [], [], []
-            for ngrams in ngram_sets(batch.column(1), size):
-                n.append(len(ngrams))
-                digests.append(hashlib.blake2b(ngrams.tobytes(), digest_size=16).digest())
-                prefixes.append(prefix(ngrams, table.value, percent).tobytes() if len(ngrams) else b"")
-            yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), pa.array(n, pa.int64()), pa.array(digests, pa.binary()), pa.array(prefixes, pa.binary())], names=["id", "n_ngrams", "digest", "prefix"])
 
-    return docs.select(F.col(key).cast("long").alias("id"), text).mapInArrow(run, "id long, n_ngrams long, digest binary, prefix binary")
+def describe(blocked: DataFrame, size: int, percent: int, buckets: int) -> DataFrame:
+    """(id, n_ngrams, digest, prefix, shared) for each document.
+
+    A document can only be similar to another if enough of its n-grams stand in
+    other documents too. Where they do, shared holds these, and prefix the
+    rarest, of which any set similar enough has at least one; else both are null.
+    """
+
+    def run(texts: pa.Table, known: pa.Table) -> pa.Table:
+        keys, counts = known_codes(known)
+        n, digests, prefixes, shared = [], [], [], []
+        for chunk in texts.column("text").chunks:
+            for ngrams in ngram_sets(chunk, size):
+                found = counts_of(codes(ngrams, buckets), keys, counts)
+                several, needed = ngrams[found > 1], -(-percent * len(ngrams) // 100)
+                n.append(len(ngrams))
+                if len(ngrams) and len(several) >= needed:
+                    order = np.lexsort((several, found[found > 1]))
+                    digests.append(hashlib.blake2b(ngrams.tobytes(), digest_size=16).digest())
+                    prefixes.append(several[order[: len(several) - needed + 1]].tobytes())
+                    shared.append(several.tobytes())
+                else:
+                    digests.append(None)
+                    prefixes.append(None)
+                    shared.append(None)
+        columns = [pa.array(n, pa.int64()), *(pa.array(x, pa.binary()) for x in (digests, prefixes, shared))]
+        return pa.table([texts.column("id"), *columns], names=["id", "n_ngrams", "digest", "prefix", "shared"])
+
+    found = shared_ngrams(blocked, size, buckets)
+    return blocked.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(run, "id long, n_ngrams long, digest binary, prefix binary, shared binary")
 
 
 def stars(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -152,24 +133,24 @@ def candidate_links(sets: DataFrame, buckets: int) -> DataFrame:
     return own.union(entries.where("bucket >= 0").groupBy("bucket").applyInArrow(across, "a long, b long"))
 
 
-def block_links(ids: np.ndarray, side: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links that connect what is similar among some documents.
+def block_links(ids: np.ndarray, side: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect what is similar among some documents, given their sizes and the n-grams they share with others.
 
     Row by row, the product of the incidence matrix with its transpose is
     accumulated over the n-grams that the row shares with documents of at most
     its own size. With two sides, only pairs across them count.
     """
-    order = np.lexsort((ids, [len(s) for s in sets]))
-    ids, side, sets = ids[order], side[order], [sets[i] for i in order]
-    sizes = np.array([len(s) for s in sets])
-    ngrams, row = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    order = np.lexsort((ids, sizes))
+    ids, side, sizes, sets = ids[order], side[order], sizes[order], [sets[i] for i in order]
+    held = np.array([len(s) for s in sets])
+    ngrams, row = np.concatenate(sets), np.repeat(np.arange(len(sets)), held)
     by_column = np.argsort(ngrams, kind="stable")
     column_start = np.flatnonzero(np.append(True, np.diff(ngrams[by_column]) != 0))
     place = np.empty(len(ngrams), np.int64)
     place[by_column] = np.arange(len(ngrams))
     start = np.empty(len(ngrams), np.int64)
     start[by_column] = np.repeat(column_start, np.diff(np.append(column_start, len(ngrams))))
-    documents, earlier, edges = row[by_column], place - start, np.append(0, np.cumsum(sizes))
+    documents, earlier, edges = row[by_column], place - start, np.append(0, np.cumsum(held))
     component, two = np.arange(len(sets)), side.any() and not side.all()
     for r in range(1, len(sets)):
         own = slice(edges[r], edges[r + 1])
@@ -190,27 +171,26 @@ def block_links(ids: np.ndarray, side: np.ndarray, sets: list[np.ndarray], perce
     return ids[linked], ids[component[linked]]
 
 
-def similar_links(docs: DataFrame, clusters: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links (a, b) between similar documents of one cluster; docs: id, text; clusters: id, cluster, n_ngrams.
+def similar_links(classes: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between similar documents of one cluster; classes: id, n_ngrams, shared; clusters: node, component.
 
     A cluster too large for one block is dealt into parts, and each pair of
     parts is a block.
     """
-    total = clusters.groupBy("cluster").agg(F.sum("n_ngrams").alias("total"))
+    members = classes.join(clusters, F.col("id") == F.col("node")).select("id", "n_ngrams", "shared", F.col("component").alias("cluster"))
+    total = members.groupBy("cluster").agg(F.sum("n_ngrams").alias("total"))
     parts = F.ceil(F.col("total") / BLOCK_NGRAMS).cast("int")
-    own = F.pmod(F.xxhash64("id"), parts).cast("int")
-    members = clusters.join(total, "cluster").select("id", "cluster", parts.alias("parts"), own.alias("own"))
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
-    blocks = docs.join(members, "id").select("id", "text", "cluster", "own", other)
-    blocks = blocks.select("cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "id", "text")
+    dealt = members.join(total, "cluster").withColumn("own", F.pmod(F.xxhash64("id"), parts).cast("int"))
+    blocks = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+    blocks = blocks.select("cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "id", "n_ngrams", "shared")
 
     def multiply(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, own, sets = [], [], []
+        ids, own, sizes, sets = [], [], [], []
         for batch in batches:
-            ids.append(batch.column("id").to_numpy())
-            own.append(batch.column("own").to_numpy())
-            sets += ngram_sets(batch.column("text"), size)
-        a, b = block_links(np.concatenate(ids), np.concatenate(own) != key[1].as_py(), sets, percent)
+            for column, name in ((ids, "id"), (own, "own"), (sizes, "n_ngrams")):
+                column.append(batch.column(name).to_numpy())
+            sets += [np.frombuffer(x.as_py(), np.uint64) for x in batch.column("shared")]
+        a, b = block_links(np.concatenate(ids), np.concatenate(own) != key[1].as_py(), np.concatenate(sizes), sets, percent)
         yield pa.RecordBatch.from_pydict({"a": a, "b": b})
 
     return blocks.groupBy("cluster", "i", "j").applyInArrow(multiply, "a long, b long")
@@ -225,18 +205,17 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     words is one n-gram. Rows that repeat a key count as linked. Rows with a
     null key are compared with nothing and have a null component.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    table, total = rarity(docs, "text", size)
-    table = spark.sparkContext.broadcast(table)
-    sets = written(describe(docs, "id", "text", size, percent, table), "ngram-sets")
-    filled = sets.where("n_ngrams > 0 and id is not null")
+    # Rows of one text or key may repeat; each counts as a document when n-grams are counted.
+    blocked, blocks = in_blocks(docs.withColumn("row", F.monotonically_increasing_id()), "id", "text")
+    sets = written(describe(blocked, size, percent, blocks), "ngram-sets")
+    filled = sets.where("digest is not null and id is not null")
     # Equal sets are one class, with its smallest id; only that one is compared.
-    classes = written(filled.groupBy("digest").agg(F.min("id").alias("id"), F.first("n_ngrams").alias("n_ngrams"), F.first("prefix").alias("prefix")), "classes")
-    buckets = 1 + total * (100 - percent) // 100 // BUCKET_ENTRIES
-    clusters = components(candidate_links(classes, buckets))
-    clusters = clusters.join(classes.select("id", "n_ngrams"), F.col("node") == F.col("id")).select("id", F.col("component").alias("cluster"), "n_ngrams")
-    links = similar_links(docs, clusters, size, percent)
+    least = filled.groupBy("digest").agg(F.min("id").alias("id"))
+    classes = written(filled.join(least, ["digest", "id"], "left_semi").dropDuplicates(["digest"]), "classes")
+    entries = classes.agg(F.sum(F.octet_length("prefix") / 8)).first()[0] or 0
+    clusters = components(candidate_links(classes, 1 + int(entries) // BUCKET_ENTRIES))
+    links = similar_links(classes, clusters, percent)
     copies = filled.join(classes.select("digest", F.col("id").alias("b")), "digest").where("id > b").select(F.col("id").alias("a"), "b")
     found = components(links.union(copies))
     return sets.join(found, sets["id"] == found["node"], "left").select(
