@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm.blocks import PACKED, by_bucket, in_blocks, packed, unpacked
+from meterflow.llm.blocks import PACKED, by_bucket, codes, counts_of, in_blocks, known_codes, packed, shared_codes, unpacked
 from meterflow.llm.text import Slice, slices, span_hashes
 
 WINDOW = 50
@@ -56,7 +56,7 @@ class Phrases:
         self.start, self.windows = inside[first], np.diff(np.append(first, len(inside)))
         self.row = row[self.start]
         found = hashes[anchor[first]]
-        self.anchor = (found % np.uint64(buckets)) << np.uint64(32) | found >> np.uint64(32)
+        self.anchor = codes(found, buckets)
         self.hash = span_hashes(part.raw, self.start, self.start + self.windows + WINDOW - 1)
 
 
@@ -84,47 +84,24 @@ def smallest(keys: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.nd
 def shared_anchors(blocked: DataFrame, buckets: int) -> DataFrame:
     """Packed rows that tell each block which of its anchors stand in more than one document."""
 
-    def own(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        anchors, documents = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-        for batch in batches:
-            ids = document_column(batch)
-            for part in slices(batch.column("text")):
-                found = Phrases(part, buckets)
-                anchors.append(found.anchor)
-                documents.append(ids[part.first + found.row])
-        anchors, documents = np.concatenate(anchors), np.concatenate(documents)
-        if len(anchors):
-            at, least, where = smallest(anchors, documents)
-            several = np.zeros(len(at), bool)
-            several[where[documents > least[where]]] = True
-            yield from by_bucket(bucket_of(anchors[at]), key[0].as_py(), anchors[at].astype(np.uint32), several)
-
-    def across(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [(block.as_py(), np.frombuffer(k.as_py(), np.uint32), np.frombuffer(v.as_py(), bool)) for b in batches for block, k, v in zip(b.column("block"), b.column("keys"), b.column("values"), strict=True)]
-        keys = np.concatenate([k for _, k, _ in rows])
-        order = np.argsort(keys, kind="stable")
-        same, shared = keys[order[1:]] == keys[order[:-1]], np.concatenate([v for _, _, v in rows])
-        shared[order[1:][same]] = shared[order[:-1][same]] = True
-        at = 0
-        for block, k, _ in rows:
-            found = k[shared[at : at + len(k)]].astype(np.uint64) | np.uint64(key[0].as_py() << 32)
-            at += len(k)
-            if len(found):
-                yield packed(key[0].as_py(), block, found, found[:0])
+    def find(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        ids = document_column(batch)
+        for part in slices(batch.column("text")):
+            found = Phrases(part, buckets)
+            yield found.anchor, ids[part.first + found.row]
 
-    return blocked.groupBy("block").applyInArrow(own, PACKED).groupBy("bucket").applyInArrow(across, PACKED)
+    return shared_codes(blocked, find)
 
 
 def dictionary(blocked: DataFrame, shared: DataFrame, buckets: int) -> DataFrame:
     """Packed rows of each block's distinct phrases at shared anchors, each with its smallest document there."""
 
     def cut(key: tuple, texts: pa.Table, known: pa.Table) -> pa.Table:
-        wanted = np.sort(np.concatenate([np.zeros(0, np.uint64), *(k for _, k, _ in unpacked(known, np.uint64))]))
+        shared, counts = known_codes(known)
         ids, anchors, rows = document_column(texts), [np.zeros(0, np.uint64)], [np.zeros(0, PHRASE)]
-        for part in slices(text_column(texts)) if len(wanted) else ():
+        for part in slices(text_column(texts)) if len(shared) > 1 else ():
             found = Phrases(part, buckets)
-            near = wanted[np.minimum(np.searchsorted(wanted, found.anchor), len(wanted) - 1)]
-            at = np.flatnonzero(near == found.anchor)
+            at = np.flatnonzero(counts_of(found.anchor, shared, counts) > 1)
             chosen, least, _ = smallest(found.hash[at], ids[part.first + found.row[at]]) if len(at) else (at, at, at)
             at, row = at[chosen], np.zeros(len(chosen), PHRASE)
             row["phrase"], row["document"], row["windows"] = found.hash[at], least, found.windows[at]

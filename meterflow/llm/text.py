@@ -2,7 +2,7 @@
 
 A text is UTF-8; every separator used here is ASCII, so words can be cut and
 hashed on the bytes without decoding. Batches are worked through in slices of
-a few megabytes (a longer text is a slice of its own), which bounds memory.
+half a megabyte (a longer text is a slice of its own), which bounds memory.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 MULTIPLIER = 0x9E3779B97F4A7C15
 INVERSE = pow(MULTIPLIER, -1, 1 << 64)
 
