@@ -38,7 +38,7 @@ TABLE_BITS = 20
 SAMPLE_DOCUMENTS = 400
 SAMPLE_WORDS = 40_000
 #: Symbols spelt at once.
-CHUNK = 200_000
+CHUNK = 50_000
 END = np.uint64(0x9D8A3F1B5C7E2461)
 WORD_START = 1
 BINS = 33
@@ -180,7 +180,7 @@ def bit_counts(texts: DataFrame) -> np.ndarray:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, any_text = np.zeros((ORDERS, 1 << TABLE_BITS, 2), np.uint32), False
         for batch in batches:
-            for part in slices(batch.column(0), 8 << 20):
+            for part in slices(batch.column(0), 2 << 20):
                 words, _, starts, ends, data = tokens(part)
                 first = np.unique(words, return_index=True)[1]
                 if len(first):
