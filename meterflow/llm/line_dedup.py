@@ -1,16 +1,19 @@
 """Remove lines that nearly repeat an earlier line of the corpus, by an exact set-similarity join.
 
 A line is the set of its words. Words are ordered by rarity, so two lines that
-are similar enough share one of their first few words; only such pairs, of
-fitting lengths and with enough words left after the shared one, are compared.
+are similar enough share one of their first few words. Of the pairs that do,
+lengths, the places of the shared word and 64-bit maps of the two sets rule out
+nearly all that are not similar; the words themselves are compared for the rest.
 Lines of equal words are one class. A class is first compared with the
-earliest line for each of its shared words, which settles most members of a
+earliest line for each of its rare words, which settles most members of a
 large group; only the rest is joined with everything that shares a word.
 All steps are DataFrame operations on the JVM.
 """
 
 from __future__ import annotations
 
+from math import log2
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,21 +23,24 @@ from meterflow.llm.text import unused_name
 #: Least Jaccard similarity of two lines' word sets, in percent.
 PERCENT = 90
 #: Hashed counters of word frequency; their logarithms go to the tasks as one string.
-COUNTERS = 1 << 16
+COUNTERS = 1 << 18
+WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
 def words(line: Column) -> Column:
-    """The words of a line, A-Z lower-cased; one empty word where white space leads or ends it."""
-    return F.split(F.translate(line, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), r"[\x20\x09-\x0D]+")
+    """The distinct words of a line, A-Z lower-cased."""
+    ascii_only = F.octet_length(line) == F.length(line)
+    folded = F.when(ascii_only, F.lower(line)).otherwise(F.translate(line, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
+    return F.array_remove(F.array_distinct(F.split(folded, WHITE_SPACE)), "")
 
 
 def word_rarity(docs: DataFrame, text: str) -> Column:
-    """COUNTERS characters, each the logarithm of how often the words with that hash occur."""
+    """COUNTERS characters, each the logarithm of how often the words with that hash occur in lower case."""
     counter = F.pmod(F.xxhash64("word"), F.lit(COUNTERS)).cast("int")
-    counts = docs.select(F.explode(words(F.col(text))).alias("word")).groupBy(counter.alias("counter")).count().collect()
+    counts = docs.select(F.explode(F.split(F.lower(text), WHITE_SPACE)).alias("word")).groupBy(counter.alias("counter")).count().collect()
     table = bytearray(COUNTERS)
-    for row in counts:
-        table[row["counter"]] = min(127, 3 * row["count"].bit_length())
+    for at, count in counts:
+        table[at] = min(127, int(3 * log2(count)))
     return F.lit(table)
 
 
@@ -46,12 +52,13 @@ def word_codes(line: Column, rarity: Column) -> Column:
         frequency = F.ascii(F.substring(rarity, F.pmod(h, F.lit(COUNTERS)).cast("int") + 1, F.lit(1)).cast("string"))
         return F.shiftleft(frequency.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(h, 8))
 
-    return F.sort_array(F.array_distinct(F.transform(F.filter(words(line), lambda w: w != ""), code)))
+    return F.array_sort(F.transform(words(line), code))
 
 
 def numbered_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """(doc, line, content) for each line with a word."""
-    return docs.select(F.col(key).alias("doc"), F.posexplode(F.split(text, "\n")).alias("line", "content")).where(F.col("content").rlike(r"[^\x20\x09-\x0D]"))
+    """(at, content) for each line with a word; at holds the document's key and the line's number."""
+    lines = docs.select(F.col(key).alias("doc"), F.posexplode(F.split(text, "\n")).alias("line", "content"))
+    return lines.where(F.col("content").rlike(r"[^\x20\x09-\x0D]")).select(F.struct("doc", "line").alias("at"), "content")
 
 
 def enough(shared: Column, n: Column, m: Column, percent: int) -> Column:
@@ -59,41 +66,41 @@ def enough(shared: Column, n: Column, m: Column, percent: int) -> Column:
     return (100 + percent) * shared >= percent * (n + m)
 
 
-def could_match(a: str, b: str, percent: int) -> Column:
-    """Length and positional filters for lines that share the word at these places of their sets."""
-    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
-    return enough(F.least(n - F.col(f"{a}.place"), m - F.col(f"{b}.place")), n, m, percent)
+def could_match(percent: int) -> Column:
+    """Whether lines a and b, which share the word at these places of their sets, may be similar, b being the later one.
+
+    The words from the shared one on bound the overlap, and so do the sets'
+    maps: each bit in which they differ stands for a word that only one has.
+    """
+    n, m = F.col("a.n"), F.col("b.n")
+    places = F.least(n - F.col("a.place"), m - F.col("b.place"))
+    differing = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))
+    return enough(places, n, m, percent) & enough((n + m - differing) / 2, n, m, percent) & (F.col("a.at") < F.col("b.at"))
 
 
-def classes(docs: DataFrame, key: str, text: str, rarity: Column, percent: int) -> DataFrame:
-    """(at, id, n, first, prefix) for each line: its place, its set of words and that set's size, whether none equals it before, and its rarest words."""
+def classes(docs: DataFrame, key: str, text: str, percent: int) -> DataFrame:
+    """(at, n, bits, prefix) for each distinct set of words: its earliest line, its size, the parity of words by hash, and its rarest words."""
+    rarity = word_rarity(docs, text)
+    coded = numbered_lines(docs, key, text).select("at", word_codes(F.col("content"), rarity).alias("codes"))
     n = F.size("codes")
-    lines = numbered_lines(docs, key, text).withColumn("codes", word_codes(F.col("content"), rarity)).select(
-        F.struct("doc", "line").alias("at"),
-        F.xxhash64("codes").alias("id"),
-        F.xxhash64(F.lit(1), "codes").alias("check"),
-        n.cast("int").alias("n"),
-        F.slice("codes", 1, n - F.ceil(percent * n / 100).cast("int") + 1).alias("prefix"),
-    )
-    least = lines.groupBy("id", "check").agg(F.min("at").alias("least"))
-    return lines.join(least, ["id", "check"]).select("at", "id", "n", F.col("at").eqNullSafe(F.col("least")).alias("first"), "prefix")
-
-
-def word_sets(docs: DataFrame, key: str, text: str, wanted: DataFrame, rarity: Column) -> DataFrame:
-    """(id, codes) for the lines in wanted: at, id."""
-    wanted = wanted.groupBy(F.col("at.doc").alias("doc")).agg(F.collect_list(F.struct("at.line", "id")).alias("wanted"))
+    bits = F.aggregate("codes", F.lit(0).cast("long"), lambda found, code: found.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(F.lit(63)).cast("int"))))
+    # The low half of a code suffices to join by: words that agree in it only add pairs to compare.
+    prefix = F.transform(F.slice("codes", 1, n - F.ceil(percent * n / 100).cast("int") + 1), lambda code: F.shiftright(F.shiftleft(code, 32), 32).cast("int"))
+    described = coded.select(F.xxhash64("codes").alias("id"), F.xxhash64(F.lit(1), "codes").alias("check"), F.struct("at", n.alias("n"), bits.alias("bits"), prefix.alias("prefix")).alias("one"))
+    return described.groupBy("id", "check").agg(F.min("one").alias("one")).select("one.*")
+
+
+def similar(pairs: DataFrame, docs: DataFrame, key: str, text: str, percent: int) -> DataFrame:
+    """The place `at` of each later line of the pairs (earlier, later) whose words are similar enough."""
+    pairs = written(pairs.distinct(), "line-pairs")
+    wanted = pairs.select(F.explode(F.array("earlier", "later")).alias("at")).distinct()
+    wanted = wanted.groupBy("at.doc").agg(F.collect_list("at.line").alias("wanted"))
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("content")).join(wanted, F.col("key").eqNullSafe(F.col("doc")))
-    each = texts.select(F.split("content", "\n").alias("lines"), F.explode("wanted").alias("one"))
-    return each.select("one.id", word_codes(F.get("lines", F.col("one.line")), rarity).alias("codes"))
-
-
-def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The id of each later line whose pair (earlier, later) is similar enough."""
-    a = sets.select(F.col("id").alias("earlier"), F.col("codes").alias("a"))
-    b = sets.select(F.col("id").alias("later"), F.col("codes").alias("b"))
-    shared = F.size(F.array_intersect("a", "b"))
-    found = pairs.distinct().join(a, "earlier").join(b, "later").where(enough(shared, F.size("a"), F.size("b"), percent))
-    return found.select(F.col("later").alias("id")).distinct()
+    each = texts.select("doc", F.split("content", "\n").alias("lines"), F.explode("wanted").alias("line"))
+    lines = written(each.select(F.struct("doc", "line").alias("at"), F.get("lines", "line").alias("content")), "compared-lines")
+    both = pairs.join(lines.toDF("earlier", "a"), "earlier").join(lines.toDF("later", "b"), "later")
+    both = both.select("later", words(F.col("a")).alias("a"), words(F.col("b")).alias("b"))
+    return both.where(enough(F.size(F.array_intersect("a", "b")), F.size("a"), F.size("b"), percent)).select(F.col("later").alias("at")).distinct()
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
@@ -104,21 +111,18 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", per
     taken for one document: a line number stands for that line in all of them.
     A null key comes first.
     """
-    rarity = word_rarity(docs, text)
-    lines = written(classes(docs, key, text, rarity, percent), "line-classes")
-    entries = lines.where("first").select(F.posexplode("prefix").alias("place", "word"), "at", "id", "n")
-    common = entries.groupBy("word").count().where("count > 1").select("word")
-    shared = written(entries.join(common, "word"), "shared-words")
-    sets = written(word_sets(docs, key, text, shared.select("at", "id").distinct(), rarity), "word-sets")
-
-    least = shared.groupBy("word").agg(F.min(F.struct("at", "id", "n", "place")).alias("a"))
-    stars = shared.alias("b").join(least, "word").where((F.col("a.at") < F.col("b.at")) & could_match("a", "b", percent))
-    settled = written(similar(stars.select(F.col("a.id").alias("earlier"), F.col("b.id").alias("later")), sets, percent), "settled-lines")
-    rest = shared.join(settled, "id", "left_anti").alias("b")
-    pairs = shared.alias("a").join(rest, (F.col("a.word") == F.col("b.word")) & (F.col("a.at") < F.col("b.at")) & could_match("a", "b", percent))
-    near = settled.union(similar(pairs.select(F.col("a.id").alias("earlier"), F.col("b.id").alias("later")), sets, percent))
-    copies = lines.where("not first").select("at")
-    return copies.union(lines.where("first").join(near, "id", "left_semi").select("at")).select("at.doc", "at.line").distinct()
+    firsts = written(classes(docs, key, text, percent), "line-classes")
+    # A set of n words has no similar set but itself unless one more word leaves it similar.
+    entries = firsts.where(100 * F.col("n") >= percent * (F.col("n") + 1)).select("at", "n", "bits", F.posexplode("prefix").alias("place", "word"))
+    columns = [F.col("a.at").alias("earlier"), F.col("b.at").alias("later")]
+    least = entries.groupBy("word").agg(F.min(F.struct("at", "n", "bits", "place")).alias("a"), F.count("*").alias("lines")).where("lines > 1")
+    stars = entries.alias("b").join(least, "word").where(could_match(percent)).select(columns)
+    settled = written(similar(stars, docs, key, text, percent), "settled-lines")
+    rest = entries.join(settled, "at", "left_anti")
+    pairs = entries.alias("a").join(rest.alias("b"), F.col("a.word") == F.col("b.word")).where(could_match(percent)).select(columns)
+    near = settled.union(similar(pairs, docs, key, text, percent))
+    kept = firsts.select("at").join(near, "at", "left_anti")
+    return numbered_lines(docs, key, text).select("at").join(kept, "at", "left_anti").select("at.doc", "at.line").distinct()
 
 
 def removed_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
