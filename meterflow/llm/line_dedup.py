@@ -27,11 +27,16 @@ COUNTERS = 1 << 18
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
-def words(line: Column) -> Column:
-    """The distinct words of a line, A-Z lower-cased."""
+def all_words(line: Column) -> Column:
+    """The words of a line, A-Z lower-cased; an empty one where white space leads or ends it."""
     ascii_only = F.octet_length(line) == F.length(line)
     folded = F.when(ascii_only, F.lower(line)).otherwise(F.translate(line, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
-    return F.array_remove(F.array_distinct(F.split(folded, WHITE_SPACE)), "")
+    return F.split(folded, WHITE_SPACE)
+
+
+def words(line: Column) -> Column:
+    """The distinct words of a line."""
+    return F.array_remove(F.array_distinct(all_words(line)), "")
 
 
 def word_rarity(docs: DataFrame, text: str) -> Column:
@@ -47,12 +52,12 @@ def word_rarity(docs: DataFrame, text: str) -> Column:
 def word_codes(line: Column, rarity: Column) -> Column:
     """A line's distinct words as numbers that sort from rare to frequent."""
 
-    def code(word: Column) -> Column:
-        h = F.xxhash64(word)
+    def code(h: Column) -> Column:
         frequency = F.ascii(F.substring(rarity, F.pmod(h, F.lit(COUNTERS)).cast("int") + 1, F.lit(1)).cast("string"))
         return F.shiftleft(frequency.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(h, 8))
 
-    return F.array_sort(F.transform(words(line), code))
+    hashes = F.array_distinct(F.transform(all_words(line), lambda word: F.xxhash64(word)))
+    return F.sort_array(F.transform(F.array_remove(hashes, F.xxhash64(F.lit(""))), code))
 
 
 def numbered_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
