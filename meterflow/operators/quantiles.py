@@ -2,10 +2,10 @@
 
 Approximate quantiles use Spark's mergeable quantile sketch
 (`percentile_approx`), so a hot group is summarised in every task before the
-merge. The exact median reuses that sketch to bracket the middle ranks: only
-the rows inside the bracket (a small, fixed share of each group) are ranked
-exactly, and everything below it is just counted. No group ever has to fit in
-one task.
+merge. The exact median reuses that sketch to bracket the middle ranks: the
+rows inside the bracket are counted per distinct value, and everything below it
+is just counted. Only the distinct values of the bracket are put in order, so a
+value that most of a group repeats is one row there.
 """
 
 from __future__ import annotations
@@ -39,7 +39,8 @@ def exact_median(
     Returns the group columns, `n` (values counted, NULL and NaN skipped) and
     `median`. Works in three passes over the data, none of which gathers a
     whole group: (1) count and sketch a bracket around the middle ranks,
-    (2) count values below the bracket, (3) rank the values inside it.
+    (2) count values below the bracket, (3) count each distinct value inside it
+    and find those that the middle ranks fall on.
     """
     g = list(group) or ["_all"]
     v = df.select(*group, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
@@ -87,6 +88,10 @@ def exact_median(
     inside = v.join(bounded_broadcast(final), g, "inner").where(
         (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
     )
-    ranked = inside.withColumn("_r", F.row_number().over(Window.partitionBy(*g).orderBy("_v")) + F.col("_below"))
-    middle = ranked.where((F.col("_r") == F.col("_k1")) | (F.col("_r") == F.col("_k2")))
-    return middle.groupBy(*g, "n").agg(F.avg("_v").alias("median")).drop(*([] if group else ["_all"]))
+    counted = inside.groupBy(*g, "n", "_k1", "_k2", "_below", "_v").agg(F.count(F.lit(1)).alias("_rows"))
+    upto = F.col("_below") + F.sum("_rows").over(Window.partitionBy(*g).orderBy("_v"))
+    ranked = counted.withColumn("_upto", upto)
+    # How many of the two middle ranks fall on the value.
+    hits = sum(F.col(k).between(F.col("_upto") - F.col("_rows") + 1, F.col("_upto")).cast("int") for k in ("_k1", "_k2"))
+    middle = ranked.withColumn("_hits", hits).where("_hits > 0")
+    return middle.groupBy(*g, "n").agg((F.sum(F.col("_v") * F.col("_hits")) / 2).alias("median")).drop(*([] if group else ["_all"]))

@@ -29,6 +29,15 @@ def test_exact_median_matches_numpy_with_a_hot_group_ties_and_nan(spark):
     assert whole["median"] == pytest.approx(got["even"][1])
 
 
+def test_median_of_a_group_that_mostly_repeats_one_value_orders_distinct_values_only(spark):
+    rows = [("same", 7.0)] * 18_000 + [("same", float(i)) for i in range(2_000)] + [("split", 1.0)] * 500 + [("split", 2.0)] * 500
+    out = exact_median(spark.createDataFrame(rows, "g string, v double").repartition(4), ["g"], "v")
+    assert {r["g"]: (r["n"], r["median"]) for r in out.collect()} == {"same": (20_000, 7.0), "split": (1_000, 1.5)}
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    window = plan.index("Window [")
+    assert "Aggregate [" in plan[window:]
+
+
 def test_approx_quantile_rank_error_is_within_bound(spark):
     values = [float(i % 997) * 1.5 for i in range(50000)]
     df = spark.createDataFrame([(0, v) for v in values], "g int, v double")
