@@ -1,11 +1,15 @@
 """Quality rules for web documents, judged per document and per host.
 
 A document fails the base rules when it has too few words or when too many of
-its words lie in repeated five-word windows. Failures are added up by host,
-each host's failure rate is shrunk towards the rate usual among hosts with a
-beta prior fitted to them, and every document of a host whose shrunk rate is
-above the limit is rejected. Shrinking keeps a host with a handful of
-documents from being judged on one or two failures.
+its words lie in repeated five-word windows. It also fails when it has many
+symbols for its words, when many of its lines repeat earlier ones, or when its
+words are on average shorter or longer than those of prose. A text written
+without spaces has very long words in this sense.
+
+Failures are added up by host, each host's failure rate is shrunk towards the
+rate usual among hosts with a beta prior fitted to them, and every document of
+a host whose shrunk rate is above the limit is rejected. Shrinking keeps a host
+with a handful of documents from being judged on one or two failures.
 """
 
 from __future__ import annotations
@@ -19,17 +23,21 @@ from meterflow.llm.text import WHITE_SPACE, scramble, slices, span_hashes, total
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
+MAX_SYMBOLS_PERCENT = 10
+#: Above a third, so that one repeated line among three does not count.
+MAX_REPEATED_LINES_PERCENT = 40
+MEAN_WORD_LENGTHS = (3, 12)
 MAX_HOST_FAILURE_RATE = 0.5
 WINDOW = 5
 
 SYMBOLS = np.zeros(256, bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
 
-MEASURES = T.StructType([T.StructField(n, T.LongType()) for n in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")])
+MEASURES = T.StructType([T.StructField(n, T.LongType()) for n in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")])
 
 
 def measure(texts) -> list[np.ndarray]:
-    """The MEASURES of every text: words, characters in words, symbols, repeated lines, repeated words."""
+    """The MEASURES of every text: words, characters in words, symbols, repeated lines, repeated words, lines."""
     out = np.zeros((len(MEASURES), len(texts)), np.int64)
     for part in slices(texts):
         raw, bounds, rows = part.raw, part.bounds, part.rows
@@ -39,13 +47,13 @@ def measure(texts) -> list[np.ndarray]:
         own[0] = np.diff(of_row)
         own[1] = totals(~WHITE_SPACE[raw] & ((raw & 0xC0) != 0x80), bounds)
         own[2] = totals(SYMBOLS[raw], bounds)
-        own[3] = repeated_lines(raw, bounds, starts, rows)
+        own[3], own[5] = repeated_lines(raw, bounds, starts, rows)
         own[4] = repeated_words(span_hashes(raw, starts, ends), row, of_row)
     return list(out)
 
 
-def repeated_lines(raw: np.ndarray, bounds: np.ndarray, words: np.ndarray, rows: int) -> np.ndarray:
-    """Lines with a word that equal an earlier line of their text, per text."""
+def repeated_lines(raw: np.ndarray, bounds: np.ndarray, words: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Lines with a word that equal an earlier line of their text, and all lines with a word, per text."""
     breaks = np.flatnonzero(raw == ord("\n"))
     starts = np.unique(np.concatenate([bounds[:-1], breaks + 1]))
     starts = starts[starts < len(raw)]
@@ -56,7 +64,8 @@ def repeated_lines(raw: np.ndarray, bounds: np.ndarray, words: np.ndarray, rows:
     row = np.searchsorted(bounds, starts, "right") - 1
     lines = span_hashes(raw, starts, ends) + scramble(row.astype(np.uint64))
     first = np.unique(lines, return_index=True)[1]
-    return np.bincount(row, minlength=rows) - np.bincount(row[first], minlength=rows)
+    filled = np.bincount(row, minlength=rows)
+    return filled - np.bincount(row[first], minlength=rows), filled
 
 
 def repeated_words(words: np.ndarray, row: np.ndarray, of_row: np.ndarray) -> np.ndarray:
@@ -81,14 +90,25 @@ def base_failed(measures: Column) -> Column:
     return (measures["n_words"] < MIN_WORDS) | (100 * measures["n_repeat_words"] > MAX_REPEATED_PERCENT * measures["n_words"])
 
 
-def host_rates(judged: DataFrame, host: str, failed: str) -> DataFrame:
+def failed(measures: Column) -> Column:
+    """Whether a document fails any rule on its own measures."""
+    shortest, longest = MEAN_WORD_LENGTHS
+    return (
+        base_failed(measures)
+        | (100 * measures["n_symbols"] > MAX_SYMBOLS_PERCENT * measures["n_words"])
+        | (100 * measures["n_dup_lines"] > MAX_REPEATED_LINES_PERCENT * measures["n_lines"])
+        | ~measures["word_chars"].between(shortest * measures["n_words"], longest * measures["n_words"])
+    )
+
+
+def host_rates(judged: DataFrame, host: str, failure: str) -> DataFrame:
     """Per host: documents, failures, and the failure rate shrunk by the beta prior that fits the hosts.
 
     The prior's mean is the mean host rate; its weight follows from how much
     the rates differ beyond what chance explains. Hosts that do not differ
     give a prior of large weight, so all of them get the common rate.
     """
-    hosts = judged.where(F.col(host).isNotNull()).groupBy(host).agg(F.count("*").alias("documents"), F.sum(F.col(failed).cast("long")).alias("failures"))
+    hosts = judged.where(F.col(host).isNotNull()).groupBy(host).agg(F.count("*").alias("documents"), F.sum(F.col(failure).cast("long")).alias("failures"))
     rate = F.col("failures") / F.col("documents")
     seen = hosts.agg(F.avg(rate), F.var_pop(rate), F.avg(1 / F.col("documents"))).first()
     mean, variance, chance = (x or 0.0 for x in seen)
@@ -101,7 +121,8 @@ def host_rates(judged: DataFrame, host: str, failed: str) -> DataFrame:
 def judge(docs: DataFrame, text: str = "text", host: str = "source", max_host_rate: float = MAX_HOST_FAILURE_RATE) -> tuple[DataFrame, str]:
     """Every row of docs with one more struct column, whose name is returned too.
 
-    The struct holds the MEASURES, base_failed, host_rate and kept. A null text
+    The struct holds the MEASURES, base_failed, host_rate and kept; kept and
+    host_rate rest on all rules, base_failed on the base rules. A null text
     has no words and so fails. A row without a host is judged on its own
     measures alone and has no host_rate. Repeated rows stay repeated and count
     each time; an empty table gives an empty one. Columns of docs keep their
@@ -111,11 +132,11 @@ def judge(docs: DataFrame, text: str = "text", host: str = "source", max_host_ra
     measured = with_struct(docs, text, name, MEASURES, measure)
     measured = measured.withColumn(name, F.struct(f"{name}.*", base_failed(F.col(name)).alias("base_failed")))
     own = with_struct(docs.select(F.col(host).alias("host"), F.col(text).alias("text")), "text", "measures", MEASURES, measure)
-    hosts = host_rates(own.select("host", base_failed(F.col("measures")).alias("failed")), "host", "failed")
+    hosts = host_rates(own.select("host", failed(F.col("measures")).alias("failed")), "host", "failed")
     key, rate = unused_name(docs, "host_key"), unused_name(docs, "host_rate")
     hosts = hosts.select(F.col("host").alias(key), F.col("rate").alias(rate))
     joined = measured.join(hosts, F.col(host) == F.col(key), "left")
-    kept = ~F.col(f"{name}.base_failed") & F.coalesce(F.col(rate) <= max_host_rate, F.lit(True))
+    kept = ~failed(F.col(name)) & F.coalesce(F.col(rate) <= max_host_rate, F.lit(True))
     verdict = F.struct(f"{name}.*", F.col(rate).alias("host_rate"), kept.alias("kept"))
     return joined.withColumn(name, verdict).drop(key, rate), name
 

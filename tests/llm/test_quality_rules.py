@@ -12,13 +12,13 @@ def measures(text):
     windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
     counts = Counter(windows)
     repeated = {i + j for i, w in enumerate(windows) if counts[w] > 1 for j in range(5)}
-    return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated)
+    return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated), len(lines)
 
 
 def test_measures_match_plain_python(spark):
     rows = documents() + [(900, "x", "a a a a a a a a\n\na # b\na # b\r\n a # b\n"), (901, "x", "día & noche\n" * 30), (902, "x", "\n\n")]
     judged, name = quality_rules.judge(spark.createDataFrame(rows, SCHEMA))
-    found = {r.doc_id: tuple(r[name])[:5] for r in judged.collect()}
+    found = {r.doc_id: tuple(r[name])[:6] for r in judged.collect()}
     assert found == {key: measures(text) for key, _, text in rows}
 
 
@@ -30,6 +30,24 @@ def test_host_verdicts_reach_their_documents(spark):
     assert kept == {*range(400), 5001, 6000}
 
 
+def test_symbols_repeated_lines_and_odd_word_lengths_fail_and_prose_stays(spark):
+    """The junk in these texts is made up for the test."""
+    prose = "every word of this text stands in it only one time here"
+    rows = [(1, None, prose), (2, None, f"{prose}\nfirst\nfirst"), (3, None, f"{prose} & more"), (4, None, "Donaudampfschiff Gesellschaft sucht zum nächsten Frühjahr mehrere erfahrene Kapitäne für Flussfahrten")]
+    junk = [(10, None, " ".join(f"{w}###" for w in prose.split())), (11, None, f"{prose}\n" + "more\nless\n" * 3), (12, None, "a b c d e f g h i j k l"), (13, None, " ".join(w * 9 for w in prose.split()))]
+    judged, name = quality_rules.judge(spark.createDataFrame(rows + junk, SCHEMA))
+    found = judged.select("doc_id", f"{name}.kept", f"{name}.base_failed").collect()
+    assert {r.doc_id for r in found if r.kept} == {1, 2, 3, 4}
+    assert {r.doc_id for r in found if r.base_failed} <= {11}
+
+
+def test_failures_by_any_rule_count_for_the_host(spark):
+    prose = "every word of this text stands in it only one time here"
+    rows = [(i, f"good{i % 20}", prose) for i in range(400)] + [(1000 + i, "bad", prose + " #" * 9 if i % 10 else prose) for i in range(200)]
+    kept = {r.doc_id for r in quality_rules.keep_good_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert kept == {*range(400)}
+
+
 def test_clashing_names_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a", "b", "c", 3)], "doc_id long, quality string, text string, source string, host_rate int")
     judged, name = quality_rules.judge(docs)
