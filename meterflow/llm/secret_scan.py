@@ -1,7 +1,8 @@
 """Find credentials in texts, with a random forest that removes false positives.
 
-Candidates are long runs of the characters that keys are written in, with a
-digit among them. The forest judges each by its length, how often it changes
+Candidates are long runs of the characters that keys are written in, and
+whatever is assigned to a password, token, secret or key, however short and
+with any signs in it. The forest judges each by its length, how often it changes
 between small letters, capitals, digits and signs, how much of it consists of
 words that also stand elsewhere in the text, the path it was found under, and
 its neighbouring words. It is trained on labelled findings, of which at most
@@ -17,7 +18,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]{0,64}[0-9])[A-Za-z0-9+/_\-]{16,}"
+LABEL = r"(?i:password|passwd|pwd|token|secret|key)[\"'`]?[ \t]{0,8}[:=]{1,3}>?[ \t]{0,8}"
+#: A quoted value reaches to the closing quote, a bare one to the next blank or quote, without punctuation at its end.
+#: The short tests of what stands before spare most places the long one.
+ASSIGNED = "|".join([
+    *(f"(?<={quote})(?<={LABEL}{quote})[^{quote}\\r\\n]+(?={quote})" for quote in "\"'`"),
+    rf"(?<=[:=>][ \t]{{0,8}})(?<={LABEL})(?![:=>])[^\s\"'`]*[^\s\"'`.,;)\]}}]",
+])
+CANDIDATE = rf"(?<=[:=> \t\"'`])(?:{ASSIGNED})|(?<![A-Za-z0-9+/_\-])[A-Za-z0-9+/_\-]{{16,}}"
 #: Characters kept on either side of a candidate for its neighbouring words.
 AROUND = 60
 MAX_TRAINING = 20_000
