@@ -2,7 +2,7 @@
 
 The trees see only how a URL is written: its length, depth, share of digits,
 entropy, parameters, the shape of its host, and how often URLs under its suffix
-were blocked among the labelled ones. They are trained on a sample of the
+were blocked among all labelled ones. They are trained on a sample of the
 labelled URLs of at most MAX_EACH rows of either label, those with the lowest
 hashes.
 """
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.llm.text import unused_name
+from meterflow.operators.joins import bounded_broadcast
 
 MAX_EACH = 20_000
 ROUNDS = 10
@@ -73,6 +74,14 @@ def suffix_of(host: Column) -> Column:
     return F.substring_index(host, ".", -1)
 
 
+def suffix_rates(known: DataFrame) -> tuple[DataFrame, float]:
+    """(suffix, rate) for every suffix of the labelled URLs, and the rate over all of them, towards which the others lean."""
+    suffixes = known.groupBy(suffix_of(F.col("host")).alias("suffix")).agg(F.sum("label").alias("blocked"), F.count("*").alias("n"))
+    blocked, n = suffixes.agg(F.sum("blocked"), F.sum("n")).first()
+    usual = blocked / n if n else 0.0
+    return suffixes.select("suffix", ((F.col("blocked") + PRIOR * usual) / (F.col("n") + PRIOR)).alias("rate")), usual
+
+
 def judge(pages: DataFrame, labelled: DataFrame, rules: dict[str, str], url: str = "url") -> tuple[DataFrame, str]:
     """Every row of pages with one more struct column, whose name is returned too: host, path, rule, score, verdict.
 
@@ -87,20 +96,20 @@ def judge(pages: DataFrame, labelled: DataFrame, rules: dict[str, str], url: str
     known = known.withColumns({"host": host_of(F.col("url")), "order": F.xxhash64("url")})
     sample = known.where("label = 1").orderBy("order", "url").limit(MAX_EACH).union(known.where("label = 0").orderBy("order", "url").limit(MAX_EACH))
     sample = sample.withColumns({**lexical(F.col("url"), F.col("host"), path_of(F.col("url"))), "suffix": suffix_of(F.col("host"))}).coalesce(2).persist()
-    suffixes = {r.suffix: (r.blocked, r.n) for r in sample.groupBy("suffix").agg(F.sum("label").alias("blocked"), F.count("*").alias("n")).orderBy(F.desc("n")).limit(200).collect()}
     blocked, n = sample.agg(F.sum("label"), F.count("*")).first()
     overall = (blocked or 0.0) / n if n else 0.0
 
     def with_vector(df: DataFrame, suffix: Column, features: dict[str, Column], into: str) -> DataFrame:
-        rate = F.lit(overall)
-        for one, (bad, seen) in suffixes.items():
-            rate = F.when(suffix == one, F.lit((bad + PRIOR * overall) / (seen + PRIOR))).otherwise(rate)
-        columns = {f"{into}_{k}": v for k, v in {**features, "suffix_rate": rate}.items()}
+        key, rate = f"{into}_suffix", f"{into}_suffix_rate"
+        df = df.withColumns({f"{into}_{k}": v for k, v in features.items()})
+        df = df.join(rates.toDF(key, rate), suffix == F.col(key), "left").withColumn(rate, F.coalesce(rate, F.lit(usual)))
         inputs = [f"{into}_{k}" for k in FEATURES]
-        return VectorAssembler(inputCols=inputs, outputCol=into).transform(df.withColumns(columns)).drop(*inputs)
+        return VectorAssembler(inputCols=inputs, outputCol=into).transform(df).drop(key, *inputs)
 
     host, path = host_of(F.col(url)), path_of(F.col(url))
     if 0 < overall < 1:
+        rates, usual = suffix_rates(known)
+        rates = bounded_broadcast(rates)
         weights = F.when(F.col("label") == 1, F.lit(0.5 / overall)).otherwise(F.lit(0.5 / (1 - overall)))
         train = with_vector(sample, F.col("suffix"), {k: F.col(k) for k in FEATURES[:-1]}, "vector").withColumn("weight", weights)
         trees = GBTClassifier(featuresCol="vector", labelCol="label", weightCol="weight", maxIter=ROUNDS, maxDepth=DEPTH, stepSize=0.3, seed=7)

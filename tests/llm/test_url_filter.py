@@ -35,3 +35,14 @@ def test_longest_rule_wins_and_odd_urls_get_a_verdict(spark):
         rule = max(fits, key=len, default=None)
         assert (r[name].host, r[name].path, r[name].rule, r[name].verdict) == (host, path, rule, RULES.get(rule, "allow")), r.url
     assert url_filter.judge(pages.limit(0), pages.selectExpr("url", "true as blocked"), RULES)[0].count() == 0
+
+
+def test_rare_suffixes_keep_their_own_rate(spark):
+    """Made-up URLs that differ in nothing but their suffix; each of 300 suffixes is all blocked or all allowed."""
+    suffixes = [a + b for a in "abcdefghijklmnopqrst" for b in "abcdefghijklmno"]
+    rows = [(f"http://site.{suffix}/{chr(97 + i)}", n % 2 == 1) for n, suffix in enumerate(suffixes) for i in range(20)]
+    labelled = spark.createDataFrame(rows, "url string, blocked boolean")
+    pages = spark.createDataFrame([(f"http://site.{suffix}/z", n % 2 == 1) for n, suffix in enumerate(suffixes)], "url string, bad boolean")
+    judged, name = url_filter.judge(pages, labelled, {})
+    found = judged.collect()
+    assert len(found) == 300 and all((r[name].verdict == "block") == r.bad for r in found)
