@@ -100,6 +100,16 @@ def in_calendar_year(ts: str | Column, year: int) -> Column:
     return (c >= ntz(f"{year:04d}-01-01 00:00:00")) & (c < ntz(f"{year + 1:04d}-01-01 00:00:00"))
 
 
+def micros_since(ts: str | Column, first_day: str) -> Column:
+    """Microseconds from the start of `first_day` (YYYY-MM-DD) to a timestamp without time zone, negative before it.
+
+    Put together from the clock's own fields, so no hour is skipped or repeated in any session time zone.
+    """
+    c = as_column(ts)
+    seconds = F.date_diff(F.to_date(c), F.lit(first_day).cast("date")).cast("bigint") * 86_400 + F.hour(c) * 3_600 + F.minute(c) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("bigint")
+
+
 def minutes_between(start: str | Column, end: str | Column) -> Column:
     """(end - start) in minutes as a double, negative when end is earlier."""
     micros = F.timestamp_diff("MICROSECOND", as_column(start), as_column(end))

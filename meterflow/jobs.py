@@ -16,7 +16,7 @@ from meterflow.operators import aggregates, profile
 from meterflow.operators.cleaning import clean_trips
 from meterflow.operators.models import features_as_array
 from meterflow.operators.splits import exact_split, keyed_random_split, stratified_split
-from meterflow.plans import data_quality, distributions, experiments, prediction_metrics, run_logs, trip_reports
+from meterflow.plans import data_quality, demand, distributions, experiments, fare_models, prediction_metrics, run_logs, trip_reports
 from meterflow.sources import tables
 from meterflow.sources.files import write_parquet
 from meterflow.storage import new_folder
@@ -26,6 +26,10 @@ def _trips(spark: SparkSession, root: str) -> DataFrame:
     return tables.read_trips(spark, root)
 
 
+def _legacy(spark: SparkSession, root: str) -> DataFrame:
+    return tables.read_table(spark, root, tables.LEGACY_TRIP_RECORDS)
+
+
 def _zones(spark: SparkSession, root: str) -> DataFrame:
     return tables.read_zones(spark, root)
 
@@ -45,6 +49,14 @@ def borough_trip_matrix(spark: SparkSession, root: str) -> DataFrame:
     return trip_reports.borough_trip_matrix(_trips(spark, root), _zones(spark, root))
 
 
+def zone_fare_summary_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return trip_reports.zone_fare_summary_by_month(_trips(spark, root), _zones(spark, root))
+
+
+def year_over_year_boroughs(spark: SparkSession, root: str) -> DataFrame:
+    return trip_reports.year_over_year_boroughs(_trips(spark, root), _legacy(spark, root), _zones(spark, root))
+
+
 def daily_trip_volume(spark: SparkSession, root: str) -> DataFrame:
     return trip_reports.daily_trip_volume(_trips(spark, root))
 
@@ -101,6 +113,21 @@ def last_trips_preview(spark: SparkSession, root: str) -> DataFrame:
     return trip_reports.last_trips_preview(_trips(spark, root))
 
 
+# Demand
+
+
+def zone_day_demand(spark: SparkSession, root: str) -> DataFrame:
+    return demand.zone_day_demand(_trips(spark, root), _zones(spark, root))
+
+
+def zone_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return demand.zone_demand_forecast(_trips(spark, root), _zones(spark, root))
+
+
+def fleet_in_use_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    return demand.fleet_in_use_by_hour(_trips(spark, root))
+
+
 # Table profiles and counts
 
 
@@ -132,8 +159,7 @@ def invalid_time_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
-    legacy = tables.read_table(spark, root, tables.LEGACY_TRIP_RECORDS)
-    return data_quality.schema_drift_report(spark, _trips(spark, root), legacy)
+    return data_quality.schema_drift_report(spark, _trips(spark, root), _legacy(spark, root))
 
 
 def clean_trips_table(spark: SparkSession, root: str) -> DataFrame:
@@ -260,6 +286,27 @@ def model_report(spark: SparkSession, root: str) -> DataFrame:
     return experiments.model_report(_trips(spark, root), new_folder(spark, "model_report"))
 
 
+def score_new_year_fares(spark: SparkSession, root: str) -> DataFrame:
+    out = new_folder(spark, "new_year_fares")
+    return fare_models.score_new_year_fares(_legacy(spark, root), _trips(spark, root), f"{out}/model", f"{out}/scored")
+
+
+def fare_model_drift(spark: SparkSession, root: str) -> DataFrame:
+    return fare_models.fare_model_drift(_legacy(spark, root), _trips(spark, root))
+
+
+def fare_model_tuning(spark: SparkSession, root: str) -> DataFrame:
+    return fare_models.fare_model_tuning(_trips(spark, root))
+
+
+def fare_feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    return fare_models.fare_feature_importance(_trips(spark, root))
+
+
+def fare_range_predictions(spark: SparkSession, root: str) -> DataFrame:
+    return fare_models.fare_range_predictions(_trips(spark, root))
+
+
 # Stored predictions
 
 

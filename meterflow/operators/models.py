@@ -10,8 +10,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
+from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +64,17 @@ def gbt_regressor(
     )
 
 
+def within_training_range(model: Model, train: DataFrame, label: str = LABEL_COL) -> PipelineModel:
+    """The fitted model with its predictions kept between the smallest and the largest label it was trained on.
+
+    Boosted trees add up corrections and can overshoot both. The bounds are a
+    stage of the returned model and are stored with it.
+    """
+    low, high = train.agg(F.min(label), F.max(label)).first()
+    bounded = f"SELECT * EXCEPT (prediction), greatest(least(prediction, {high!r}D), {low!r}D) AS prediction FROM __THIS__"
+    return PipelineModel(stages=[model, SQLTransformer(statement=bounded)])
+
+
 # The long boosting preset: 100 trees of depth 6 at learning rate 0.1 over 256
 # histogram bins. MLlib fits every tree after the first to the negative
 # gradient of squared loss, 2 * (label - prediction), so its step size is half

@@ -26,6 +26,7 @@ from meterflow.operators.models import (
     gbt_regressor,
     l2_logistic_regression,
     logistic_regression,
+    within_training_range,
 )
 from meterflow.operators.rows import dedupe_by_key
 from meterflow.operators.splits import (
@@ -165,7 +166,7 @@ def gbt_fare_predictions(trips: DataFrame, long: bool = False) -> DataFrame:
     train, test = (exact_sets if long else keyed_sets)(fare_model_input(trips))
     estimator = gbt_regressor(**LONG_PRESET) if long else gbt_regressor()
     with materialized(spread_for_training(train)) as (kept,):
-        model, _ = _fit(estimator, kept)
+        model = within_training_range(estimator.fit(kept), kept)
     return _predictions(model, test)
 
 
@@ -190,7 +191,7 @@ def regression_experiment(trips: DataFrame, long: bool = False) -> DataFrame:
         kept_train.count()  # fill the cache first so that train_time covers fitting only
         kept_test.count()
         model, seconds = _fit(estimator, kept_train)
-        m = regression_metrics(_predictions(model, kept_test)).first()
+        m = regression_metrics(_predictions(within_training_range(model, kept_train), kept_test)).first()
     name = "GBTRegressor_100" if long else "GBTRegressor"
     row = (LIBRARY, "regression", name, seconds, m["mae"], m["mse"], m["rmse"], m["r2"])
     return spark.createDataFrame([row], REGRESSION_ROW)

@@ -22,6 +22,7 @@ from meterflow.operators.aggregates import group_mean
 from meterflow.operators.cleaning import clean_trips
 from meterflow.operators.joins import align_key, lookup_join
 from meterflow.operators.rows import dedupe_by_key, head_rows, tail_rows
+from meterflow.sources.consolidate import union_layouts
 from meterflow.sources.tables import MODEL_COLUMNS, TRIP_KEY
 
 REPORT_YEAR = 2025
@@ -73,6 +74,75 @@ GROUP BY z.Zone
 """
 
 
+def zone_fare_summary_by_month(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips and mean fare per pickup zone name and file month, over cleaned trips."""
+    cleaned = clean_trips(trips, keep=(TRIP_KEY, "source_month"))
+    joined = lookup_join(cleaned, zones_by_int_key(zones), "PULocationID", "LocationID")
+    return joined.groupBy("Zone", "source_month").agg(
+        F.count(F.lit(1)).alias("trips"), F.avg("fare_amount").alias("mean_fare_amount")
+    )
+
+
+ZONE_FARE_SUMMARY_BY_MONTH_SQL = f"""
+WITH cleaned AS ({CLEANED_TRIPS_SQL.replace("SELECT trip_id,", "SELECT source_month,")})
+SELECT z.Zone AS Zone, c.source_month, count(*) AS trips, avg(c.fare_amount) AS mean_fare_amount
+FROM cleaned c JOIN zone_lookup z ON c.PULocationID = CAST(z.LocationID AS INTEGER)
+GROUP BY z.Zone, c.source_month
+"""
+
+
+def year_over_year_boroughs(trips: DataFrame, legacy: DataFrame, zones: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
+    """Per pickup borough and month: trips and revenue of `year` and of the year before, and how trips changed.
+
+    Both file layouts count together, one row per trip_id; the pickup time
+    decides the year, not the file. A year without trips has count and revenue
+    0, and trips_change is NULL when the earlier year has none.
+    """
+    columns = (TRIP_KEY, "PULocationID", "tpep_pickup_datetime", "total_amount")
+    pickup = F.col("tpep_pickup_datetime")
+
+    def located(df: DataFrame) -> DataFrame:
+        in_years = in_calendar_year(pickup, year - 1) | in_calendar_year(pickup, year)
+        return df.select(*columns).where(F.col("PULocationID").isNotNull() & in_years)
+
+    both = dedupe_by_key(union_layouts([located(trips), located(legacy)]))
+    boroughs = zones_by_int_key(zones).select("LocationID", "Borough")
+    joined = lookup_join(both, boroughs, "PULocationID", "LocationID").withColumn("year", F.year(pickup))
+    totals = []
+    for y in (year - 1, year):
+        of_year = F.col("year") == y
+        totals += [
+            F.count_if(of_year).alias(f"trips_{y}"),
+            F.sum(F.when(of_year, F.col("total_amount")).otherwise(F.lit(0.0))).alias(f"revenue_{y}"),
+        ]
+    a, b = year - 1, year
+    grouped = joined.groupBy("Borough", F.month(pickup).alias("month")).agg(*totals)
+    change = F.try_divide(F.col(f"trips_{b}").cast("double"), F.col(f"trips_{a}").cast("double")) - 1
+    return grouped.select("Borough", "month", f"trips_{a}", f"trips_{b}", f"revenue_{a}", f"revenue_{b}", change.alias("trips_change"))
+
+
+YEAR_OVER_YEAR_BOROUGHS_SQL = """
+WITH both_years AS (
+  SELECT trip_id, PULocationID, tpep_pickup_datetime, total_amount FROM trip_records
+  UNION ALL
+  SELECT trip_id, PULocationID, tpep_pickup_datetime, total_amount FROM legacy_trip_records
+), t AS (
+  SELECT trip_id, any_value(PULocationID) AS zone, any_value(tpep_pickup_datetime) AS pickup, any_value(total_amount) AS amount
+  FROM both_years GROUP BY trip_id
+), joined AS (
+  SELECT z.Borough, year(t.pickup) AS y, month(t.pickup) AS m, t.amount
+  FROM t JOIN zone_lookup z ON t.zone = CAST(z.LocationID AS INTEGER) WHERE year(t.pickup) IN (2024, 2025)
+)
+SELECT Borough, CAST(m AS INTEGER) AS month,
+  count(*) FILTER (WHERE y = 2024) AS trips_2024, count(*) FILTER (WHERE y = 2025) AS trips_2025,
+  coalesce(sum(amount) FILTER (WHERE y = 2024), 0) AS revenue_2024,
+  coalesce(sum(amount) FILTER (WHERE y = 2025), 0) AS revenue_2025,
+  CASE WHEN count(*) FILTER (WHERE y = 2024) > 0
+       THEN (count(*) FILTER (WHERE y = 2025)) / (count(*) FILTER (WHERE y = 2024))::DOUBLE - 1 END AS trips_change
+FROM joined GROUP BY Borough, m
+"""
+
+
 def borough_trip_matrix(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips and mean total charge per (pickup borough, dropoff borough), one row per trip_id."""
     located = trips.select(TRIP_KEY, "PULocationID", "DOLocationID", "total_amount").where(

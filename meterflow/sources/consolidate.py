@@ -11,6 +11,7 @@ from __future__ import annotations
 import fnmatch
 import os
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -18,11 +19,15 @@ from pyspark.sql.types import StructType
 from meterflow.sources.files import NoMatchingFiles, matching_entries, scan_parquet, write_parquet
 
 
-def canonical_names(frames: Sequence[DataFrame]) -> dict[str, str]:
-    """Lower-case name to the spelling of its first appearance (earlier frames win)."""
+# Footers that the executors read at a time for `file_schemas`.
+FOOTERS_AT_ONCE = 32
+
+
+def canonical_names(layouts: Sequence[Sequence[str]]) -> dict[str, str]:
+    """Lower-case column name to the spelling of its first appearance (earlier layouts win)."""
     names: dict[str, str] = {}
-    for df in frames:
-        for c in df.columns:
+    for columns in layouts:
+        for c in columns:
             names.setdefault(c.lower(), c)
     return names
 
@@ -31,7 +36,7 @@ def union_layouts(frames: Sequence[DataFrame]) -> DataFrame:
     """Union frames by column name ignoring case; types widen and absent columns are NULL."""
     if not frames:
         raise ValueError("nothing to union")
-    names = canonical_names(frames)
+    names = canonical_names([df.columns for df in frames])
     renamed = [df.toDF(*[names[c.lower()] for c in df.columns]) for df in frames]
     out = renamed[0]
     for df in renamed[1:]:
@@ -44,20 +49,61 @@ def widened_schema(frames: Sequence[DataFrame]) -> StructType:
     return union_layouts(frames).schema
 
 
+def file_schemas(spark: SparkSession, entries: Sequence[str]) -> dict[str, StructType]:
+    """The schema of every entry, newest name first.
+
+    Monthly names sort by date, so the current layout leads. Spark reads each
+    footer in a task of its own, many of them at a time; only the schemas come
+    to the driver, and no rows are read.
+    """
+    ordered = sorted(entries, reverse=True)
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        return dict(zip(ordered, pool.map(lambda entry: scan_parquet(spark, entry).schema, ordered), strict=True))
+
+
+def by_layout(schemas: dict[str, StructType]) -> list[list[str]]:
+    """Entries grouped by equal column names and types, in whatever order the columns stand."""
+    groups: dict[frozenset, list[str]] = {}
+    for entry, schema in schemas.items():
+        groups.setdefault(frozenset((f.name, f.dataType.json()) for f in schema), []).append(entry)
+    return list(groups.values())
+
+
 def read_layout_groups(spark: SparkSession, entries: Sequence[str]) -> list[DataFrame]:
-    """One DataFrame per distinct file layout among `entries`, newest layout first.
+    """One DataFrame per distinct file layout among `entries`, newest layout first."""
+    schemas = file_schemas(spark, entries)
+    return [scan_parquet(spark, group, schemas[group[0]]) for group in by_layout(schemas)]
 
-    Entries are taken in reverse name order (monthly names sort by date), so
-    the current layout leads and its column names and order win.
 
-    Only Parquet footers are read here, one per entry, on the driver; the
-    rows are read later by the executors.
+def files_matching(spark: SparkSession, directory: str, patterns: Sequence[str]) -> list[str]:
+    """The entries of `directory` that match any of `patterns`; raises `NoMatchingFiles` when there are none."""
+    entries: list[str] = []
+    for pattern in patterns:
+        try:
+            entries.extend(e for e in matching_entries(spark, directory, pattern) if e not in entries)
+        except NoMatchingFiles:
+            continue
+    if not entries:
+        raise NoMatchingFiles(f"no file in {directory} matches {list(patterns)}")
+    return entries
+
+
+def layout_report(spark: SparkSession, directory: str, patterns: Sequence[str]) -> DataFrame:
+    """One row per file that would be consolidated: file, layout and missing_columns.
+
+    Files share a layout number exactly if their column names and types are the
+    same; 1 is the layout with the most columns. missing_columns are those that
+    other files have and this one lacks, sorted; case does not tell names apart.
     """
-    groups: dict[str, list[str]] = {}
-    for entry in sorted(entries, reverse=True):
-        layout = scan_parquet(spark, entry).schema.json()
-        groups.setdefault(layout, []).append(entry)
-    return [scan_parquet(spark, paths) for paths in groups.values()]
+    schemas = file_schemas(spark, files_matching(spark, directory, patterns))
+    names = canonical_names([schema.names for schema in schemas.values()])
+    layouts = sorted(by_layout(schemas), key=lambda group: -len(schemas[group[0]]))
+    rows = []
+    for number, group in enumerate(layouts, start=1):
+        has = {c.lower() for c in schemas[group[0]].names}
+        missing = sorted(name for key, name in names.items() if key not in has)
+        rows += [(os.path.basename(entry), number, missing) for entry in group]
+    return spark.createDataFrame(rows, "file string, layout int, missing_columns array<string>")
 
 
 def consolidate(
@@ -76,14 +122,6 @@ def consolidate(
     same_folder = os.path.normpath(os.path.dirname(out.rstrip("/"))) == os.path.normpath(directory)
     if same_folder and any(fnmatch.fnmatch(os.path.basename(out.rstrip("/")), p) for p in patterns):
         raise ValueError(f"output {out} matches an input pattern {list(patterns)} in {directory}")
-    entries: list[str] = []
-    for pattern in patterns:
-        try:
-            entries.extend(e for e in matching_entries(spark, directory, pattern) if e not in entries)
-        except NoMatchingFiles:
-            continue
-    if not entries:
-        raise NoMatchingFiles(f"no file in {directory} matches {list(patterns)}")
-    merged = union_layouts(read_layout_groups(spark, entries))
+    merged = union_layouts(read_layout_groups(spark, files_matching(spark, directory, patterns)))
     write_parquet(merged, out, mode=mode)
     return spark.read.parquet(out)

@@ -35,3 +35,10 @@ def shared_dir(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique path under the shared folder for one run of a job."""
     return os.path.join(shared_dir(spark), "meterflow", purpose, uuid.uuid4().hex)
+
+
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching a glob whose write finished, by the marker that Spark leaves last."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(pattern, "_SUCCESS"))
+    found = marker.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marker) or []
+    return sorted(f.getPath().getParent().toString() for f in found)

@@ -11,15 +11,14 @@ Two sinks are used:
 
 * the Parquet file sink (append mode), whose commit log makes appends
   exactly-once;
-* an update log for aggregates: each micro-batch's changed rows are written
-  to `batch_id=<n>` with overwrite, so replaying a batch after a failure
-  rewrites the same folder. The current result is the latest row per key.
+* folders per micro-batch: each batch is written to `batch_id=<n>` with
+  overwrite, so replaying it after a failure rewrites the same rows. Summaries
+  stored this way are folded together as they grow in number (`summaries`).
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +26,10 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from meterflow.functions.columns import in_calendar_year
 from meterflow.operators.aggregates import partial_sums
-from meterflow.operators.cleaning import clean_trips
+from meterflow.operators.cleaning import clean_trips, validate_trips
 from meterflow.operators.rows import dedupe_by_key
 from meterflow.sources.tables import TRIP_KEY, TRIP_SCHEMA
+from meterflow.streaming.summaries import FOLD_EVERY, summary_stream
 
 # A month may be delivered long after newer ones, with its old file time. By
 # default Spark passes over files a week older than the newest it has seen.
@@ -62,30 +62,6 @@ def append_to_table(stream: DataFrame, table: str, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def write_update_log(stream: DataFrame, log: str, checkpoint: str, output_mode: str = "update") -> None:
-    """Write each micro-batch's rows to `log/batch_id=<n>`; replays overwrite the same folder."""
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(log, f"batch_id={batch_id}"))
-
-    query = (
-        stream.writeStream.foreachBatch(write_batch)
-        .outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-
-
-def latest_per_key(spark: SparkSession, log: str, keys: Sequence[str]) -> DataFrame:
-    """The newest row of every key in an update log."""
-    rows = spark.read.parquet(log)
-    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
-    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_row"))
-    return newest.select(*keys, "_row.*")
-
-
 def clean_trip_stream(spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
     """Clean new trip files and append surviving rows to the cleaned table; returns the table."""
     append_to_table(clean_trips(file_stream(spark, source, files_per_batch=files_per_batch)), table, checkpoint)
@@ -143,18 +119,45 @@ def dedupe_trip_stream(
     return spark.read.schema(written).parquet(table).select(*TRIP_SCHEMA.names)
 
 
-def zone_fare_mean_stream(spark: SparkSession, source: str, log: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
-    """Keep trips and mean fare per pickup zone over the cleaned trip stream; returns the current result.
+def quality_split_stream(
+    spark: SparkSession, source: str, table: str, quarantine: str, checkpoint: str, files_per_batch: int = 1
+) -> DataFrame:
+    """Append valid trips to the model table and rejected ones, with their reason, to the quarantine.
 
-    The state holds one (count, sum) pair per zone.
+    Returns one row per trip received: trip_id, valid and reason. A batch
+    writes its own folder in both tables; the checkpoint names the files of an
+    unfinished batch, so a restart rewrites both folders from the same rows and
+    each row stays in exactly one table.
     """
-    cleaned = clean_trips(file_stream(spark, source, files_per_batch=files_per_batch))
-    running = cleaned.groupBy("PULocationID").agg(
-        F.count(F.lit(1)).alias("trips"), F.sum("fare_amount").alias("fare_sum")
+
+    def split(batch: DataFrame, batch_id: int) -> None:
+        rejected = validate_trips(batch).where(~F.col("valid")).drop("valid")
+        for rows, path in ((clean_trips(batch), table), (rejected, quarantine)):
+            rows.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
+
+    query = (
+        file_stream(spark, source, files_per_batch=files_per_batch)
+        .writeStream.foreachBatch(split)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
     )
-    write_update_log(running, log, checkpoint)
-    current = latest_per_key(spark, log, ["PULocationID"])
-    return current.select("PULocationID", "trips", (F.col("fare_sum") / F.col("trips")).alias("mean_fare_amount"))
+    query.awaitTermination()
+    valid = spark.read.parquet(table).select(TRIP_KEY, F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason"))
+    return valid.unionByName(spark.read.parquet(quarantine).select(TRIP_KEY, F.lit(False).alias("valid"), "reason"))
+
+
+def zone_fare_mean_stream(spark: SparkSession, source: str, log: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+    """Keep trips and mean fare per pickup zone over the cleaned trip stream; returns the current result."""
+
+    def by_zone(batch: DataFrame) -> DataFrame:
+        return clean_trips(batch).groupBy("PULocationID").agg(
+            F.count(F.lit(1)).alias("trips"), F.sum("fare_amount").alias("fare_sum")
+        )
+
+    stream = file_stream(spark, source, files_per_batch=files_per_batch)
+    totals = summary_stream(stream, log, checkpoint, by_zone, ["PULocationID"])
+    return totals.select("PULocationID", "trips", (F.col("fare_sum") / F.col("trips")).alias("mean_fare_amount"))
 
 
 def hourly_pickup_stream(
@@ -162,50 +165,41 @@ def hourly_pickup_stream(
 ) -> DataFrame:
     """Trips per clock hour of pickup over the year's pickups; returns the current counts.
 
-    Each batch's counts are stored in its own log folder and added up on read,
-    so a pickup counts however late it is delivered, and no state is kept.
+    Each batch's counts are added to those stored before, so a pickup counts
+    however late it is delivered, and what is stored stays below the hours of a year.
     """
 
-    def count(batch: DataFrame, batch_id: int) -> None:
+    def by_hour(batch: DataFrame) -> DataFrame:
         hourly = batch.where(in_calendar_year("tpep_pickup_datetime", year)).groupBy(F.window("tpep_pickup_datetime", "1 hour"))
-        hours = hourly.agg(F.count(F.lit(1)).alias("trips")).select(F.col("window.start").alias("hour_start"), "trips")
-        hours.write.mode("overwrite").parquet(os.path.join(log, f"batch_id={batch_id}"))
+        return hourly.agg(F.count(F.lit(1)).alias("trips")).select(F.col("window.start").alias("hour_start"), "trips")
 
-    query = (
-        file_stream(spark, source, files_per_batch=files_per_batch)
-        .writeStream.foreachBatch(count)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return spark.read.parquet(log).groupBy("hour_start").agg(F.sum("trips").alias("trips"))
+    stream = file_stream(spark, source, files_per_batch=files_per_batch)
+    return summary_stream(stream, log, checkpoint, by_hour, ["hour_start"])
 
 
-def monthly_partial_sum_stream(
-    spark: SparkSession, source: str, log: str, checkpoint: str, files_per_batch: int = 1
+def fare_summary_stream(
+    spark: SparkSession, source: str, log: str, checkpoint: str, files_per_batch: int = 1, fold_every: int = FOLD_EVERY
 ) -> DataFrame:
-    """Append each batch's fare partial sums by (file month, passenger count); returns merged means.
+    """Add each batch's fare sums by (file month, passenger count) to those stored; returns them merged.
 
-    Each batch is summarised exactly once into its own log folder; the merged
-    result adds all stored sums and counts, so it is exact for any batching.
+    One row per passenger count: months (files it occurs in), fare_count (fares
+    that are present), fare_sum (0 without any) and mean_fare_amount (NULL
+    without any). The merged result is exact for any batching.
     """
+    keys = ["source_month", "passenger_count"]
     stream = file_stream(spark, source, files_per_batch=files_per_batch)
+    stored = summary_stream(stream, log, checkpoint, lambda batch: partial_sums(batch, keys, "fare_amount"), keys, fold_every)
+    merged = stored.groupBy("passenger_count").agg(
+        F.count_distinct("source_month").alias("months"),
+        F.sum("fare_count").alias("fare_count"),
+        F.coalesce(F.sum("fare_sum"), F.lit(0.0)).alias("fare_sum"),
+    )
+    return merged.withColumn("mean_fare_amount", F.try_divide("fare_sum", F.col("fare_count").cast("double")))
 
-    def summarise(batch: DataFrame, batch_id: int) -> None:
-        sums = partial_sums(batch, ["source_month", "passenger_count"], "fare_amount")
-        sums.write.mode("overwrite").parquet(os.path.join(log, f"batch_id={batch_id}"))
 
-    query = (
-        stream.writeStream.foreachBatch(summarise)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    stored = spark.read.parquet(log)
-    return stored.groupBy("passenger_count").agg(
-        F.sum("fare_sum").alias("fare_sum"),
-        F.sum("fare_count").cast("bigint").alias("fare_count"),
-        (F.sum("fare_sum") / F.sum("fare_count")).alias("mean_fare_amount"),
-    )
+def monthly_partial_sum_stream(
+    spark: SparkSession, source: str, log: str, checkpoint: str, files_per_batch: int = 1
+) -> DataFrame:
+    """Keep fare sums and means per passenger count current as monthly files arrive."""
+    merged = fare_summary_stream(spark, source, log, checkpoint, files_per_batch)
+    return merged.select("passenger_count", "fare_sum", "fare_count", "mean_fare_amount")

@@ -16,12 +16,20 @@ from tests.conftest import duck_tables, rows_of, table_folders
 
 
 def tables(spark, root):
-    names = ("trip_records", "zone_lookup", "scored_trips", "run_timings")
+    names = ("trip_records", "legacy_trip_records", "zone_lookup", "scored_trips", "run_timings")
     return {n: spark.read.parquet(os.path.join(root, f"{n}.parquet")) for n in names}
 
 
 CASES = {
     "zone_fare_summary": (lambda t: tr.zone_fare_summary(t["trip_records"], t["zone_lookup"]), tr.ZONE_FARE_SUMMARY_SQL),
+    "zone_fare_summary_by_month": (
+        lambda t: tr.zone_fare_summary_by_month(t["trip_records"], t["zone_lookup"]),
+        tr.ZONE_FARE_SUMMARY_BY_MONTH_SQL,
+    ),
+    "year_over_year_boroughs": (
+        lambda t: tr.year_over_year_boroughs(t["trip_records"], t["legacy_trip_records"], t["zone_lookup"]),
+        tr.YEAR_OVER_YEAR_BOROUGHS_SQL,
+    ),
     "borough_trip_matrix": (lambda t: tr.borough_trip_matrix(t["trip_records"], t["zone_lookup"]), tr.BOROUGH_TRIP_MATRIX_SQL),
     "daily_trip_volume": (lambda t: tr.daily_trip_volume(t["trip_records"]), tr.DAILY_TRIP_VOLUME_SQL),
     "monthly_revenue_by_vendor": (lambda t: tr.monthly_revenue_by_vendor(t["trip_records"]), tr.MONTHLY_REVENUE_BY_VENDOR_SQL),

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from meterflow.sources.consolidate import consolidate, union_layouts
+from meterflow.sources.consolidate import consolidate, layout_report, union_layouts
 from meterflow.sources.files import NoMatchingFiles, matching_entries, scan_csv, scan_files, write_csv, write_parquet
 
 
@@ -67,3 +67,18 @@ def test_consolidate_reconciles_layouts_and_restores_every_row(spark, scratch):
     assert sorted(tuple(r) for r in out.select("trip_id", "VendorID", "Airport_fee", "passenger_count").collect()) == [
         (1, 10, 1.5, None), (2, 20, None, None), (3, 30, 2.0, 1.0)
     ]
+
+
+def test_layout_report_names_what_each_file_lacks(spark, scratch):
+    layouts = {
+        "trips_2025-02": "trip_id bigint, VendorID int, Airport_fee double, new_fee double",
+        "trips_2025-01": "new_fee double, trip_id bigint, VendorID int, Airport_fee double",
+        "trips_2024-12": "trip_id bigint, VendorID bigint, airport_fee double",
+        "trips_2024-11": "trip_id bigint, VendorID int",
+    }
+    for name, columns in layouts.items():
+        write_parquet(spark.createDataFrame([], columns), os.path.join(scratch, f"{name}.parquet"))
+    got = {r.file.removesuffix(".parquet"): (r.layout, r.missing_columns) for r in layout_report(spark, scratch, ["trips_*.parquet"]).collect()}
+    assert got == {
+        "trips_2025-02": (1, []), "trips_2025-01": (1, []), "trips_2024-12": (2, ["new_fee"]), "trips_2024-11": (3, ["Airport_fee", "new_fee"])
+    }

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from meterflow.operators.cleaning import clean_trips
 from meterflow.operators.rows import dedupe_by_key
-from meterflow.streaming import trip_streams
+from meterflow.plans.data_quality import trip_quality_split
+from meterflow.streaming import summaries, trip_streams
 from tests.conftest import rows_of
 
 
@@ -40,6 +41,10 @@ def run_in_two_drops(spark, trips, scratch, job):
     return first
 
 
+def split_with_quarantine(spark, source, out, checkpoint):
+    return trip_streams.quality_split_stream(spark, source, f"{out}/cleaned", f"{out}/quarantine", checkpoint)
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -49,6 +54,7 @@ def run_in_two_drops(spark, trips, scratch, job):
         trip_streams.zone_fare_mean_stream,
         trip_streams.hourly_pickup_stream,
         trip_streams.monthly_partial_sum_stream,
+        split_with_quarantine,
     ],
 )
 def test_a_late_month_with_an_old_file_time_counts(spark, trips, tmp_path, job):
@@ -111,3 +117,56 @@ def test_monthly_partial_sums_stream_merges_exactly(spark, trips, scratch):
         F.avg("fare_amount").alias("mean_fare_amount"),
     )
     assert got == rows_of(batch.toPandas())
+
+
+def test_quality_stream_equals_the_batch_split(spark, trips, scratch):
+    got = run_in_two_drops(spark, trips, scratch, split_with_quarantine)
+    assert got == rows_of(trip_quality_split(trips, f"{scratch}/valid", f"{scratch}/rejected").toPandas())
+
+
+def test_a_quality_batch_stopped_between_its_two_tables_is_split_once(spark, trips, scratch, monkeypatch):
+    drop, out, checkpoint = (os.path.join(scratch, p) for p in ("drop", "out", "checkpoint"))
+    drop_months(spark, trips, drop, ["2025-02", "2025-03"])
+    real = trip_streams.validate_trips
+    monkeypatch.setattr(trip_streams, "validate_trips", lambda batch: real(batch).withColumn("reason", F.raise_error(F.lit("stopped")).cast("string")))
+    with pytest.raises(Exception, match="stopped"):
+        split_with_quarantine(spark, f"{drop}/*.parquet", out, checkpoint)
+    assert spark.read.parquet(f"{out}/cleaned").count() > 0
+    monkeypatch.setattr(trip_streams, "validate_trips", real)
+    got = split_with_quarantine(spark, f"{drop}/*.parquet", out, checkpoint)
+    received = trips.where("source_month IN ('2025-02', '2025-03')")
+    assert rows_of(got.toPandas()) == rows_of(trip_quality_split(received, f"{scratch}/valid", f"{scratch}/rejected").toPandas())
+
+
+def expected_fare_summary(trips):
+    return rows_of(
+        trips.groupBy("passenger_count").agg(
+            F.count_distinct("source_month").alias("months"),
+            F.count("fare_amount").alias("fare_count"),
+            F.sum("fare_amount").alias("fare_sum"),
+            F.avg("fare_amount").alias("mean_fare_amount"),
+        ).toPandas()
+    )
+
+
+def test_summaries_are_folded_while_files_arrive_and_after_a_stop(spark, trips, scratch, monkeypatch):
+    """The job stops midway through a fold; the restart counts every file once and readers open few folders."""
+    drop, log, checkpoint = (os.path.join(scratch, p) for p in ("drop", "log", "checkpoint"))
+    months = sorted(r[0] for r in trips.select("source_month").distinct().collect())
+    drop_months(spark, trips, drop, months[:5])
+    real = summaries.added_up
+    dies = lambda parts, keys: real(parts, keys).withColumn("fare_count", F.raise_error(F.lit("stopped")).cast("bigint"))
+    monkeypatch.setattr(summaries, "added_up", dies)
+    with pytest.raises(Exception, match="stopped"):
+        trip_streams.fare_summary_stream(spark, f"{drop}/*.parquet", log, checkpoint, fold_every=3)
+    monkeypatch.setattr(summaries, "added_up", real)
+    assert len(summaries.folders_to_read(spark, log)) == 3
+    for arrived in (5, len(months)):
+        drop_months(spark, trips, drop, months[5:arrived])
+        got = trip_streams.fare_summary_stream(spark, f"{drop}/*.parquet", log, checkpoint, fold_every=3)
+        assert rows_of(got.toPandas()) == expected_fare_summary(trips.where(F.col("source_month").isin(months[:arrived])))
+        assert len(summaries.folders_to_read(spark, log)) == 1
+    # Folding again, or not reading the last fold, changes nothing.
+    summaries.fold(spark, log, ["source_month", "passenger_count"], 7)
+    again = trip_streams.fare_summary_stream(spark, f"{drop}/*.parquet", log, checkpoint, fold_every=3)
+    assert rows_of(again.toPandas()) == expected_fare_summary(trips)
