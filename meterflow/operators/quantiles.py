@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.operators.joins import bounded_broadcast
+from meterflow.storage import shared_dir
 
 # Relative rank error of the sketches: 1 / SKETCH_ACCURACY of the group size.
 SKETCH_ACCURACY = 10_000
@@ -46,6 +47,9 @@ def exact_median(
     v = df.select(*group, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
     if not group:
         v = v.withColumn("_all", F.lit(0))
+    # Every pass reads these few columns, whatever it took to compute them.
+    shared_dir(df.sparkSession)
+    v = v.checkpoint()
     margin = 3.0 / accuracy
     brackets = v.groupBy(*g).agg(
         F.count(F.lit(1)).alias("n"),

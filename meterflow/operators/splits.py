@@ -6,9 +6,9 @@ partitioning, reruns or cluster size, and rows sharing a key share a side.
 Exact-size splits never rank all rows in one task. The ids are spread over
 hash buckets (the first hex digits of the hash); a small per-bucket count table
 shows which bucket the size boundary falls in, and only that bucket's ids are
-ranked. Buckets hold about n / 65,536 ids each, whatever the data size. Rows
-are then labelled by their bucket, so a table with repeated keys gets its
-split without being joined to the id table.
+ranked. Buckets hold about n / 65,536 ids each, whatever the data size. What
+comes out is the last test key; every row is then labelled by one comparison
+with it, so a table with repeated keys is not joined to its ids.
 """
 
 from __future__ import annotations
@@ -63,16 +63,14 @@ def _join_on(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str) -
     return left.join(renamed, cond, how).drop(*[f"_right_{c}" for c in cols])
 
 
-def split_rule(ids: DataFrame, key: str, strata: Sequence[str], quota_of, seed: int) -> tuple[DataFrame, DataFrame]:
-    """Where each stratum's test quota ends in (hash, key) order.
+def last_test_keys(ids: DataFrame, key: str, strata: Sequence[str], quota_of, seed: int) -> DataFrame:
+    """Where each stratum's test quota ends in (hash, key) order: one row per stratum with that pair as `_last`.
 
     `ids` holds one row per key. `quota_of` receives the number of ids per
     stratum (read off the bucket-count table) and returns each stratum's test
-    count. Returns `bounds` (per stratum: the boundary bucket `_bb`) and
-    `edge` (the test keys inside the boundary buckets). Keys in buckets below
-    the boundary are test, above it train.
+    count. A stratum without test keys has no row.
     """
-    hashed = ids.withColumn("_b", F.substring(key_hash(key, seed), 1, BUCKET_DIGITS))
+    hashed = ids.select(key, *strata, key_hash(key, seed).alias("_h")).withColumn("_b", F.substring("_h", 1, BUCKET_DIGITS))
     counts = hashed.groupBy(*strata, "_b").agg(F.count(F.lit(1)).alias("_n")).collect()
 
     by_stratum: dict[tuple, list[tuple[str, int]]] = {}
@@ -80,51 +78,34 @@ def split_rule(ids: DataFrame, key: str, strata: Sequence[str], quota_of, seed:
         by_stratum.setdefault(tuple(row[s] for s in strata), []).append((row["_b"], row["_n"]))
     quota = quota_of({s: sum(n for _, n in buckets) for s, buckets in by_stratum.items()})
 
-    boundary: dict[tuple, tuple[str, int]] = {}
+    boundary: list[tuple] = []
     for stratum, buckets in by_stratum.items():
         need, seen = quota.get(stratum, 0), 0
-        boundary[stratum] = (" ", 0)  # sorts below every hex bucket: nothing in test
         for bucket, n in sorted(buckets):
-            if need <= 0:
-                break
-            if seen + n >= need:
-                boundary[stratum] = (bucket, need - seen)
-                break
+            if seen < need <= seen + n:
+                boundary.append((*stratum, bucket, need - seen))
             seen += n
 
-    bounds = ids.sparkSession.createDataFrame(
-        [(*s, b, r) for s, (b, r) in boundary.items()],
-        schema=ids.select(*strata).schema.add("_bb", "string").add("_take", "long"),
-    )
+    bounds = ids.sparkSession.createDataFrame(boundary, ids.select(*strata).schema.add("_bb", "string").add("_take", "long"))
+    # Naming the boundary buckets lets the filter reach the scan, below whatever made the keys distinct.
+    edge = hashed.where(F.col("_b").isin(sorted({b[-2] for b in boundary})))
     # One row per stratum: small by construction, so the broadcast has a proven bound.
-    in_edge = _join_on(hashed, F.broadcast(bounds), strata, "inner").where(F.col("_b") == F.col("_bb"))
-    order = Window.partitionBy(*strata).orderBy(key_hash(key, seed), key)
-    edge = (
-        in_edge.withColumn("_r", F.row_number().over(order))
-        .where(F.col("_r") <= F.col("_take"))
-        .select(key, *strata)
-    )
-    return bounds.select(*strata, "_bb"), edge
+    edge = _join_on(edge, F.broadcast(bounds), strata, "inner").where(F.col("_b") == F.col("_bb"))
+    rank = F.row_number().over(Window.partitionBy(*strata).orderBy("_h", key))
+    last = edge.withColumn("_r", rank).where(F.col("_r") == F.col("_take")).select(*strata, F.struct("_h", key).alias("_last"))
+    return ids.sparkSession.createDataFrame(last.collect(), last.schema)
 
 
-def apply_split(rows: DataFrame, key: str, strata: Sequence[str], bounds: DataFrame, edge: DataFrame, seed: int) -> DataFrame:
-    """Add `split` to every row (repeats included) by the rule of `split_rule`.
+def hash_order(key: str, seed: int) -> Column:
+    """What `last_test_keys` orders by, for comparison with `_last`."""
+    return F.struct(key_hash(key, seed).alias("_h"), F.col(key))
 
-    Rows away from the boundary are decided by their hash bucket alone, with
-    no shuffle; only rows of the boundary buckets (about 1 / 65,536 of the
-    data) are joined to the boundary's test keys.
-    """
-    tagged = _join_on(rows.withColumn("_b", F.substring(key_hash(key, seed), 1, BUCKET_DIGITS)), F.broadcast(bounds), strata, "left")
-    settled = tagged.where(F.col("_b") != F.col("_bb")).withColumn(
-        "split", F.when(F.col("_b") < F.col("_bb"), F.lit(TEST)).otherwise(F.lit(TRAIN))
-    )
-    at_edge = (
-        tagged.where(F.col("_b") == F.col("_bb"))
-        .transform(lambda d: _join_on(d, edge.withColumn("_test", F.lit(True)), [key, *strata], "left"))
-        .withColumn("split", F.when(F.col("_test"), F.lit(TEST)).otherwise(F.lit(TRAIN)))
-        .drop("_test")
-    )
-    return settled.unionByName(at_edge).drop("_b", "_bb")
+
+def apply_split(rows: DataFrame, key: str, strata: Sequence[str], last: DataFrame, seed: int) -> DataFrame:
+    """Add `split` to every row (repeats included) by one comparison with its stratum's last test key."""
+    in_test = hash_order(key, seed) <= F.col("_last")
+    side = F.when(in_test, F.lit(TEST)).otherwise(F.lit(TRAIN))
+    return _join_on(rows, F.broadcast(last), strata, "left").withColumn("split", side).drop("_last")
 
 
 def exact_split(df: DataFrame, key: str = "trip_id", test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
@@ -139,10 +120,10 @@ def exact_split(df: DataFrame, key: str = "trip_id", test_fraction: float = 0.2,
 def label_exact_split(rows: DataFrame, key: str = "trip_id", test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
     """`rows` with `split` by the exact split of their distinct keys; repeats of a key share a side."""
     ids = rows.select(key).dropDuplicates([key]).withColumn("_all", F.lit(0))
-    bounds, edge = split_rule(
+    last = last_test_keys(
         ids, key, ["_all"], lambda sizes: {s: holdout_size(n, test_fraction) for s, n in sizes.items()}, seed
     )
-    return apply_split(rows.withColumn("_all", F.lit(0)), key, ["_all"], bounds, edge, seed).drop("_all")
+    return apply_split(rows.withColumn("_all", F.lit(0)), key, ["_all"], last, seed).drop("_all")
 
 
 def stratified_quotas(class_counts: dict, test_fraction: float = 0.2) -> dict:
@@ -179,8 +160,35 @@ def label_stratified_split(
         per_class = stratified_quotas({s[0]: n for s, n in sizes.items()}, test_fraction)
         return {(c,): q for c, q in per_class.items()}
 
-    bounds, edge = split_rule(ids, key, [label], quotas, seed)
-    return apply_split(rows, key, [label], bounds, edge, seed)
+    return apply_split(rows, key, [label], last_test_keys(ids, key, [label], quotas, seed), seed)
+
+
+def whole_keys(keys: dict[int, int], rows: int, test_fraction: float) -> tuple[dict[int, int], int]:
+    """How many keys of each number of copies fill a test set of `rows` rows, and the rows that whole keys can't fill.
+
+    `keys` maps a number of copies to how many keys have it. Every number of
+    copies gives its share; the rest is filled with the largest keys that fit,
+    and then by exchanging keys until the rows come out even.
+    """
+    taken = {c: holdout_size(n, test_fraction) - (n > 0) for c, n in keys.items()}
+    lacking = rows - sum(c * t for c, t in taken.items())
+    for c in sorted(keys, reverse=True):
+        more = min(lacking // c, keys[c] - taken[c])
+        taken[c], lacking = taken[c] + more, lacking - c * more
+    # Breadth-first over the rows still lacking: one more key of c copies, or one fewer.
+    seen, turn = {lacking: taken}, [lacking]
+    while turn and 0 not in seen:
+        turn = [
+            left
+            for before in turn
+            for c in keys
+            for by in (1, -1)
+            if (left := before - by * c) not in seen
+            and abs(left) <= lacking + max(keys)
+            and 0 <= seen[before][c] + by <= keys[c]
+            and seen.setdefault(left, seen[before] | {c: seen[before][c] + by})
+        ]
+    return (seen[0], 0) if 0 in seen else (taken, lacking)
 
 
 def label_exact_rows(
@@ -188,22 +196,42 @@ def label_exact_rows(
 ) -> DataFrame:
     """`rows` with `split`: exactly ceil(test_fraction * n) of the n rows in test, by class if `label` is given.
 
-    Rows that repeat a key share a side, by the keyed split; keys with a single
-    row then fill what each class still lacks, in seeded hash order. Only where
-    these are too few does a class keep fewer test rows than its quota.
+    Rows that share a key are copies and share a side. Only where whole keys
+    can't fill a class's test set exactly is one key divided. Copies are counted
+    before the shuffle and written out again at the end, so a record delivered
+    very often is one row in between.
     """
     stratum = label or "_all"
-    rows = rows if label else rows.withColumn("_all", F.lit(0))
-    counted = rows.withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy(key)))
-    repeated = keyed_random_split(counted.where(F.col("_copies") > 1), key, test_fraction, seed)
-    single = counted.where(F.col("_copies") == 1)
-    totals = {r[0]: r[1] for r in rows.groupBy(stratum).count().collect()}
-    taken = {r[0]: r[1] for r in repeated.where(F.col("split") == TEST).groupBy(stratum).count().collect()}
-    quotas = stratified_quotas(totals, test_fraction) if label else {c: holdout_size(n, test_fraction) for c, n in totals.items()}
-
-    def lacking(singles: dict) -> dict:
-        return {s: min(max(quotas[s[0]] - taken.get(s[0], 0), 0), n) for s, n in singles.items()}
-
-    bounds, edge = split_rule(single.select(key, stratum), key, [stratum], lacking, seed)
-    labelled = apply_split(single, key, [stratum], bounds, edge, seed).unionByName(repeated)
-    return labelled.drop("_copies") if label else labelled.drop("_copies", "_all")
+    every = rows if label else rows.withColumn("_all", F.lit(0))
+    counted = every.groupBy(key).agg(*[F.first(c).alias(c) for c in every.columns if c != key], F.count(F.lit(1)).alias("_copies"))
+    divided: list[tuple] = []
+
+    def quotas(sizes: dict) -> dict:
+        classes: dict = {}
+        for (c, copies), n in sizes.items():
+            classes.setdefault(c, {})[copies] = n
+        totals = {c: sum(copies * n for copies, n in keys.items()) for c, keys in classes.items()}
+        wanted = stratified_quotas(totals, test_fraction) if label else {c: holdout_size(n, test_fraction) for c, n in totals.items()}
+        out = {}
+        for c, keys in classes.items():
+            taken, lacking = whole_keys(keys, wanted[c], test_fraction)
+            if lacking:
+                copies = min(k for k in keys if taken[k] < keys[k])
+                taken = taken | {copies: taken[copies] + 1}
+                divided.append((c, copies, lacking))
+            out |= {(c, copies): n for copies, n in taken.items()}
+        return out
+
+    strata = [stratum, "_copies"]
+    last = last_test_keys(counted, key, strata, quotas, seed)
+    parts = rows.sparkSession.createDataFrame(divided, counted.select(*strata).schema.add("_part", "long"))
+    placed = _join_on(counted, F.broadcast(_join_on(last, parts, strata, "left")), strata, "left")
+    order = hash_order(key, seed)
+    in_test = (
+        F.when(order < F.col("_last"), F.col("_copies"))
+        .when(order == F.col("_last"), F.coalesce("_part", "_copies"))
+        .otherwise(F.lit(0))
+        .cast("int")
+    )
+    sides = F.concat(F.array_repeat(F.lit(TEST), in_test), F.array_repeat(F.lit(TRAIN), F.col("_copies").cast("int") - in_test))
+    return placed.select(*rows.columns, F.explode(sides).alias("split"))

@@ -34,6 +34,8 @@ def test_regression_experiment_meets_the_floor(trips):
 def test_boosted_predictions_short_and_long(trips):
     short_r2, short = r2(experiments.gbt_fare_predictions(trips))
     assert short_r2 >= 0.55 and np.isfinite(short.prediction).all()
+    train, _ = experiments.keyed_sets(clean_trips(trips))
+    assert short.prediction.between(*train.agg(F.min("fare_amount"), F.max("fare_amount")).first()).all()
     long_r2, long = r2(experiments.gbt_fare_predictions(trips, long=True))
     n = clean_trips(trips).select("trip_id").distinct().count()
     assert len(long) == long.trip_id.nunique() == holdout_size(n, 0.2)

@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.columns import fare_band
 from meterflow.operators.cleaning import clean_trips
-from meterflow.operators.splits import exact_split, keyed_random_split, stratified_quotas, stratified_split, holdout_size
+from meterflow.operators.splits import (
+    exact_split,
+    holdout_size,
+    keyed_random_split,
+    label_exact_rows,
+    stratified_quotas,
+    stratified_split,
+    whole_keys,
+)
 from meterflow.plans import experiments
 from meterflow.plans.experiments import split_sizes
 
@@ -112,3 +120,30 @@ def test_row_exact_sets_fill_the_test_set_and_keep_repeats(spark, sf001, by_labe
     assert train.join(test, "trip_id", "left_semi").count() == 0
     if by_label:
         assert held_out == stratified_quotas(bands)
+
+
+@pytest.mark.parametrize("copies", [[2] * 5, [2] * 20, [2] * 99, [3] * 7, [2, 3] * 10, [1, 4, 4, 4, 4], [50, 1, 1, 2], [7], []])
+def test_exact_rows_when_trips_repeat(spark, copies):
+    """Every trip occurs several times: the test set is exact and at most one trip is divided, if nothing else fits."""
+    rows = [(i, i % 2, f"r{i}") for i, c in enumerate(copies) for _ in range(c)]
+    df = spark.createDataFrame(rows, "trip_id bigint, band int, other string").repartition(3)
+    for label in (None, "band"):
+        got = label_exact_rows(df, label=label).collect()
+        assert sorted((r.trip_id, r.band, r.other) for r in got) == sorted(rows)
+        assert sorted(got) == sorted(label_exact_rows(df.repartition(5), label=label).collect())
+        for band in {None} if label is None else {r.band for r in got}:
+            side = [r for r in got if band is None or r.band == band]
+            n = {b: sum(r[1] == b for r in rows) for b in {r[1] for r in rows}}
+            want = holdout_size(len(rows), 0.2) if band is None else stratified_quotas(n)[band]
+            assert sum(r.split == "test" for r in side) == want
+            divided = [t for t in {r.trip_id for r in side} if len({r.split for r in side if r.trip_id == t}) > 1]
+            sums = {0}
+            for t in {r.trip_id for r in side}:
+                sums |= {s + copies[t] for s in sums}
+            assert len(divided) == (want not in sums)
+
+
+def test_whole_keys_take_their_share_of_every_number_of_copies():
+    taken, lacking = whole_keys({1: 1000, 2: 100, 3: 10}, 246, 0.2)
+    assert lacking == 0 and sum(c * t for c, t in taken.items()) == 246
+    assert abs(taken[1] - 200) <= 6 and abs(taken[2] - 20) <= 2 and abs(taken[3] - 2) <= 2
