@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from meterflow.llm.blocks import codes, counts_of, in_blocks, known_codes, shared_codes
 from meterflow.llm.linking import components, written
-from meterflow.llm.text import LOWER, WHITE_SPACE, Slice, slices, span_hashes, window_hashes
+from meterflow.llm.text import LOWER, WHITE_SPACE, Slice, slices, span_hashes, unused_name, window_hashes
 
 #: N-grams (with repeats over documents) that one block of a cluster may hold.
 BLOCK_NGRAMS = 2_000_000
@@ -225,8 +225,9 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """docs with only the smallest key of every component of similar documents; rows with a null key stay."""
-    found = similar_documents(docs, key, text).where(F.col(key) > F.col("component")).select(F.col(key).alias("_later")).distinct()
-    return docs.join(found, F.col(key) == F.col("_later"), "left_anti")
+    later = unused_name(docs, "later")
+    found = similar_documents(docs, key, text).where(F.col(key) > F.col("component")).select(F.col(key).alias(later)).distinct()
+    return docs.join(found, F.col(key) == F.col(later), "left_anti")
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,6 +54,8 @@ def measure(texts) -> list[np.ndarray]:
 
 def repeated_lines(raw: np.ndarray, bounds: np.ndarray, words: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
     """Lines with a word that equal an earlier line of their text, and all lines with a word, per text."""
+    if not len(raw):
+        return np.zeros(rows, np.int64), np.zeros(rows, np.int64)
     breaks = np.flatnonzero(raw == ord("\n"))
     starts = np.unique(np.concatenate([bounds[:-1], breaks + 1]))
     starts = starts[starts < len(raw)]

@@ -4,7 +4,7 @@ Near words are found by an index of variable-length grams. A word with end
 marks is cut, from every letter on, into the shortest gram that few words hold;
 a gram stays longer only while its beginning is frequent. One changed letter
 touches only the grams that cover it. So near words share all others, and even
-one of their few rarest: those are joined, the shared grams counted against
+one of their few rarest: those are joined, the grams not shared counted against
 each word's own bound, and the remaining pairs compared letter by letter.
 """
 
@@ -52,43 +52,55 @@ def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def gram_index(words: DataFrame) -> DataFrame:
-    """Every word with its distinct grams, those to look it up by, and how many grams two near words share at least.
+    """Every word with a 64-bit map of its grams, those to look it up by, and how many of them one changed letter touches at most.
 
-    Columns: word, length (with end marks), grams, lookup (gram and place), bound.
+    Columns: word, length (with end marks), grams (the map), lookup (gram and place), touched.
     """
     marked = words.select("word", F.concat(F.lit("^"), "word", F.lit("$")).alias("marked")).withColumn("length", F.length("marked"))
     places = marked.select("*", F.explode(F.sequence(F.lit(1), F.col("length") - SHORTEST + 1)).alias("at"))
     sizes = F.sequence(F.lit(SHORTEST), F.least(F.lit(LONGEST), F.col("length") - F.col("at") + 1))
-    cut = places.select("word", "length", "at", F.explode(sizes).alias("size"), "marked").withColumn("gram", F.substring("marked", F.col("at"), F.col("size"))).drop("marked")
-    holders = cut.groupBy("gram").agg(F.count("*").alias("holders"))
-    # The shortest gram that is not frequent; where all are, the longest.
-    choice = F.when(F.col("holders") <= FREQUENT, F.col("size")).otherwise(2 * LONGEST - F.col("size"))
-    chosen = cut.join(holders, "gram").groupBy("word", "length", "at").agg(F.min_by(F.struct("holders", "gram", "at", "size"), choice).alias("gram"))
-    lists = chosen.groupBy("word", "length").agg(F.sort_array(F.collect_list("gram")).alias("list"))
+    text = F.substring("marked", F.col("at"), F.col("size"))
+    cut = places.select("word", "length", "at", F.explode(sizes).alias("size"), "marked").select(
+        "word", "length", "at", "size", F.xxhash64(text).alias("gram"),
+        F.when(F.col("size") > SHORTEST, F.xxhash64(F.substring("marked", F.col("at"), F.col("size") - 1))).alias("beginning"),
+        ((F.col("size") == LONGEST) | (F.col("at") + F.col("size") > F.col("length"))).alias("is_full"),
+    )
+    # The dictionary: grams whose beginning is frequent and that are not themselves, or can't be made longer.
+    holders = cut.groupBy("gram").agg(F.count("*").alias("holders"), F.min("beginning").alias("beginning"), F.max("is_full").alias("is_full"))
+    holders = written(holders, "gram_holders")
+    frequent = holders.where(F.col("holders") > FREQUENT).select(F.col("gram").alias("beginning"), F.lit(True).alias("is_longer"))
+    dictionary = holders.where((F.col("holders") <= FREQUENT) | F.col("is_full")).join(frequent, "beginning", "left")
+    dictionary = dictionary.where(F.col("beginning").isNull() | F.col("is_longer")).select("gram", "holders")
+    chosen = cut.select("word", "length", "at", "size", "gram").join(dictionary, "gram")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("gram", F.lit(64)).cast("int"))
+    lists = chosen.groupBy("word", "length").agg(
+        F.bit_or(bit).alias("grams"), F.sort_array(F.collect_list(F.struct("holders", "gram", "at", "size"))).alias("list")
+    )
 
     def covering(p: Column) -> Column:
         return F.size(F.filter("list", lambda g: (g["at"] <= p) & (g["at"] + g["size"] > p)))
 
     touched = F.array_max(F.transform(F.sequence(F.lit(2), F.col("length") - 1), covering))
-    kept = F.array_distinct(F.transform("list", lambda g: g["gram"]))
-    return lists.withColumn("touched", touched).select(
-        "word", "length", kept.alias("grams"), F.slice("list", 1, F.col("touched") + 1).alias("lookup"), (F.size(kept) - F.col("touched")).alias("bound")
-    )
+    lookup = F.transform(F.slice("list", 1, F.col("touched") + 1), lambda g: F.struct(g["gram"].alias("gram"), g["at"].alias("at")))
+    return lists.withColumn("touched", touched).select("word", "length", "grams", lookup.alias("lookup"), "touched")
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """(word, near): all pairs, in both directions, that differ by one inserted, deleted or replaced letter."""
     index = written(gram_index(words), "grams")
-    entries = index.select("word", "length", "grams", "bound", F.explode("lookup").alias("entry"))
+    entries = index.select("word", "length", "grams", "touched", F.explode("lookup").alias("entry"))
     # A gram before the changed letter keeps its distance from the start of the word, one behind it that from the end.
     sides = F.array(F.col("entry.at"), F.col("entry.at") - F.col("length") - 1)
-    entries = entries.select("word", "length", "grams", "bound", F.col("entry.gram").alias("gram"), F.explode(sides).alias("place"))
+    entries = entries.select("word", "length", "grams", "touched", F.col("entry.gram").alias("gram"), F.explode(sides).alias("place"))
     a, b = entries.alias("a"), entries.alias("b")
-    shared = F.size(F.array_intersect("a.grams", "b.grams"))
     pairs = a.join(b, ["gram", "place"]).where(
-        (F.col("a.word") < F.col("b.word"))
-        & (F.abs(F.col("a.length") - F.col("b.length")) <= 1)
-        & (shared >= F.greatest("a.bound", "b.bound"))
+        (F.abs(F.col("a.length") - F.col("b.length")) <= 1)
+        # Words of one length meet at both places; one will do.
+        & ((F.col("place") > 0) | (F.col("a.length") != F.col("b.length")))
+        # No word lacks more of the other's grams than a changed letter touches.
+        & (F.bit_count(F.expr("a.grams & ~b.grams")) <= F.col("a.touched"))
+        & (F.bit_count(F.expr("b.grams & ~a.grams")) <= F.col("b.touched"))
+        & (F.col("a.word") < F.col("b.word"))
         & (F.levenshtein("a.word", "b.word", 1) == 1)
     )
     pairs = written(pairs.select(F.col("a.word").alias("word"), F.col("b.word").alias("near")).distinct(), "near_words")

@@ -119,8 +119,10 @@ def add_missing(texts: DataFrame, table: str, path: str) -> None:
                 counts = pa.array(map(counter(path).number, values), pa.int64())
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(part.first, part.rows), counts], names=["digest", "tokens"])
 
-    missing = texts.join(stored_counts(texts.sparkSession, table), "digest", "left_anti")
-    missing.dropDuplicates(["digest"]).select("digest", "text").mapInArrow(encode, STORED).write.mode("append").parquet(table)
+    # Copies are dropped within each task first, so that only one of them from each is shuffled.
+    distinct = texts.dropDuplicates(["digest"])
+    missing = distinct.join(stored_counts(texts.sparkSession, table), "digest", "left_anti")
+    missing.select("digest", "text").mapInArrow(encode, STORED).write.mode("append").parquet(table)
 
 
 def with_token_counts(docs: DataFrame, cache: str, text: str = "text", path: str | None = None) -> tuple[DataFrame, str]:

@@ -1,6 +1,8 @@
 import re
 from collections import Counter
 
+import pyarrow as pa
+
 from meterflow.llm import quality_rules
 from tests.llm.rows import SCHEMA, documents
 
@@ -54,3 +56,10 @@ def test_clashing_names_and_empty_table(spark):
     assert judged.columns == [*docs.columns, name] and name != "quality"
     assert judged.first()[name].kept is False
     assert quality_rules.keep_good_documents(docs.limit(0)).count() == 0
+
+
+def test_batches_of_texts_without_a_byte():
+    """Only null and empty texts, and empty ones after a text that fills a slice of its own."""
+    for texts in ([None, "", None], ["word " * 200_000, "", None], []):
+        found = quality_rules.measure(pa.array(texts, pa.string()))
+        assert [list(column[-2:]) for column in found] == [[0, 0][: len(texts)]] * len(found)
