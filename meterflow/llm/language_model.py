@@ -1,21 +1,26 @@
 """Score texts with a language model learnt from the corpus by logistic context mixing.
 
-A token is a word or a document's end. The model spells a word bit by bit.
-Several predictors, each a table of bit counts by hashed context (the last one
-to four bytes), give their odds; weights chosen by how many of the contexts
-were seen before combine them, and a final table corrects the result to the
-rates observed. A word's probability mixes this spelling with its share of the
-training tokens; the weight of the spelling is the share of words seen once,
-which estimates how often the next word is new.
-
-Word counts are kept for a few kinds of documents (in a corpus of several
-languages these turn out to be the languages). While a text is read, the kinds
-are weighted by how well they predicted it so far; over a whole text this
-equals the weighted sum of its probabilities under each kind.
-
-Bit counts and word counts cover every training document. Only the weights,
-the correction and the kinds are fitted on a sample: the SAMPLE_DOCUMENTS
-training documents with the lowest key hashes, and SAMPLE_WORDS words of them.
+A token is a word or a document's end. Its hash begins with CODE_BITS bits, and
+the model predicts these one after another, each from the bits before it and
+from what precedes the word. Five predictors give their odds:
+
+- how often the bit was one, whatever came before the word;
+- the same after the last word, after its last three bytes, and after the
+  shortest of the last 16 words (mostly an article or preposition, which tells
+  the language and the kind of text), all from tables of hashed contexts;
+- the word that most often follows the last two words in the corpus.
+
+Weights chosen by how sure the last predictor is combine them. Every text
+starts with START and refines the weights while it is read, after 64 tokens and
+then each time its length has doubled. Among the known words with one code,
+each has its share of their training tokens. A new word is spelt bit by bit
+from the one to three bytes before; its weight is the share of training tokens
+that occur once, which estimates how often the next word is new.
+
+All counts cover every token of every training text. Word counts and word
+sequences grow with the corpus and stay distributed: each block of documents
+gets those of its own words. Only the tables of hashed contexts have a fixed
+size and are broadcast. No result depends on partitions or on sampling.
 """
 
 from __future__ import annotations
@@ -26,268 +31,359 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.llm.blocks import PACKED, by_bucket, in_blocks, packed, unpacked
 from meterflow.llm.linking import written
-from meterflow.llm.text import LOWER, WHITE_SPACE, Slice, scramble, slices, span_hashes
-
-ORDERS = 4
-TABLE_BITS = 20
-SAMPLE_DOCUMENTS = 400
-SAMPLE_WORDS = 40_000
-#: Symbols spelt at once.
-CHUNK = 50_000
+from meterflow.llm.text import LOWER, MULTIPLIER, WHITE_SPACE, Slice, scramble, slices, span_hashes
+
+CODE_BITS = 12
+LOW = np.uint64((1 << CODE_BITS) - 1)
+#: Orders of the spelling, and hashed contexts of words.
+ORDERS, RECENT = 3, 3
+#: Last bytes of a word that make a context.
+SUFFIX = 3
+#: Sizes of a spelling order's table and, in contexts, of a word context's.
+TABLE_BITS, CONTEXT_BITS = 20, 9
+#: Symbols spelt, or tokens predicted, at once.
+CHUNK = 20_000
 END = np.uint64(0x9D8A3F1B5C7E2461)
+TEXT_START = np.uint64(0xFFFFFFFFFFFFFFFF)
 WORD_START = 1
-BINS = 33
-#: Kinds of documents, and the hashed word counts that tell them apart.
-KINDS = 6
-FEATURES = 4096
-COUNTS = np.dtype((np.int64, (KINDS,)))
-#: Weight of all kinds together in a word's share under one kind.
-COMMON = 0.05
+#: Observations' worth of belief in the shorter context when a longer one's rate is taken.
+BELIEF, SPELLING_BELIEF = 1.0, 16.0
+#: First weights of the predictors: without a known sequence, with one seen once, and with one seen more often.
+START = np.array([[-0.3, 0.4, 0.5, 0.4, 0.0], [0.0, 0.2, 0.2, 0.2, 0.8], [0.0, 0.1, 0.1, 0.1, 0.9]])
+#: Tokens read before the first refinement, and how firmly a text holds to its weights.
+FIRST_STEP, INERTIA = 64, 50.0
 
 
 def spelt(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The symbols of all words, each closed by a blank, and the place of each symbol in its word.
-
-    The empty word stands for a text's end.
-    """
+    """The symbols of all words, each closed by a blank, and the place of each symbol in its word."""
     symbols = np.frombuffer(b"".join([w + b" " for w in words]), np.uint8)
-    lengths = np.array([len(w) + 1 for w in words])
+    lengths = np.array([len(w) + 1 for w in words], np.int64)
     return symbols, np.arange(len(symbols)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
 
-def contexts(symbols: np.ndarray, place: np.ndarray) -> np.ndarray:
-    """For each order, a number for the bytes before each symbol within its word."""
-    out, so_far = np.zeros((ORDERS, len(symbols)), np.uint64), np.zeros(len(symbols), np.uint64)
+def spelling_slots(symbols: np.ndarray, place: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each of the eight bits of every symbol: its table slot for each order, and the bit."""
+    around, so_far = np.zeros((ORDERS, len(symbols)), np.uint64), np.zeros(len(symbols), np.uint64)
     for k in range(1, ORDERS + 1):
         before = np.full(len(symbols), WORD_START, np.uint64)
         before[k:] = np.where(place[k:] >= k, symbols[:-k], WORD_START)
         so_far = so_far << np.uint64(8) | before
-        out[k - 1] = (so_far << np.uint64(3) | np.uint64(k - 1)) << np.uint64(8)
-    return out
-
-
-def bits(symbols: np.ndarray, place: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each of the eight bits of every symbol: its table slot for each order, and the bit."""
-    around = contexts(symbols, place)
+        around[k - 1] = (so_far << np.uint64(3) | np.uint64(k - 1)) << np.uint64(8)
     for b in range(7, -1, -1):
         node = (1 << (7 - b) | symbols.astype(np.int64) >> (b + 1)).astype(np.uint64)
-        yield (scramble(around | node) >> np.uint64(64 - TABLE_BITS)).astype(np.int64), (symbols >> b & 1).astype(bool)
+        yield (scramble(around | node) >> np.uint64(64 - TABLE_BITS)).astype(np.int64), (symbols >> b & 1).astype(np.int64)
 
 
-def count_bits(table: np.ndarray, words: list[bytes]) -> None:
-    """Add the bits of these words to table[order, slot, bit]."""
+def count_spelling(table: np.ndarray, words: list[bytes], times: np.ndarray) -> None:
+    """Add the bits of these words, each occurring so many times, to table[order, 2 * slot + bit]."""
     symbols, place = spelt(words)
+    times = np.repeat(times.astype(np.uint32), [len(w) + 1 for w in words])
     for i in range(0, len(symbols), CHUNK):
         # A chunk starts a little earlier, so that its first symbols have their contexts.
         a = max(0, i - ORDERS)
-        for slots, bit in bits(symbols[a : i + CHUNK], place[a : i + CHUNK]):
+        for slots, bit in spelling_slots(symbols[a : i + CHUNK], place[a : i + CHUNK]):
             for k in range(ORDERS):
-                np.add.at(table[k].reshape(-1), 2 * slots[k][i - a :] + bit[i - a :], np.uint32(1))
+                np.add.at(table[k], 2 * slots[k][i - a :] + bit[i - a :], times[i : i + CHUNK])
 
 
-def odds(counts: np.ndarray) -> np.ndarray:
-    """Log odds of a one after these (zeros, ones) counts; 0 where nothing was counted."""
-    return np.log((counts[..., 1] + 0.4) / (counts[..., 0] + 0.4)).astype(np.float32)
+def spelling_log10(table: np.ndarray, words: list[bytes]) -> np.ndarray:
+    """log10 probability of spelling each word and its end; each order's rate leans on that of the order below."""
+    symbols, place = spelt(words)
+    found = np.zeros(len(symbols))
+    for i in range(0, len(symbols), CHUNK):
+        a = max(0, i - ORDERS)
+        for slots, bit in spelling_slots(symbols[a : i + CHUNK], place[a : i + CHUNK]):
+            one = np.full(slots.shape[1] - (i - a), 0.5)
+            for k in range(ORDERS):
+                one = leaning(table[k].reshape(-1, 2)[slots[k][i - a :]], one, SPELLING_BELIEF)
+            found[i : i + CHUNK] += np.log10(np.where(bit[i - a :] == 1, one, 1 - one))
+    return np.add.reduceat(found, np.flatnonzero(place == 0)) if len(found) else found
 
 
-def squash(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+def leaning(counts: np.ndarray, below: np.ndarray, belief: float = BELIEF) -> np.ndarray:
+    """Rate of ones after these (zeros, ones) counts, drawn towards that of a shorter context."""
+    return (counts[:, 1] + belief * below) / (counts[:, 0] + counts[:, 1] + belief)
 
 
 @dataclass
-class Speller:
-    """Probability of a word's spelling: the predictors' odds, the gated weights and the final correction."""
-
-    odds: np.ndarray
-    seen: np.ndarray
-    weights: np.ndarray
-    rates: np.ndarray
-
-    def mixed(self, inputs: np.ndarray, gate: np.ndarray) -> np.ndarray:
-        return np.clip(np.einsum("kn,nk->n", inputs, self.weights[gate]), -12, 12)
-
-    def corrected(self, x: np.ndarray, gate: np.ndarray) -> np.ndarray:
-        """Probability of a one: the mean of the mixed one and the rate observed at such odds."""
-        return (squash(x) + self.rates[gate, bins(x)]) / 2
-
-    def log10(self, words: list[bytes]) -> np.ndarray:
-        """log10 probability of spelling each word and its end."""
-        symbols, place = spelt(words)
-        found = np.zeros(len(symbols))
-        for i in range(0, len(symbols), CHUNK):
-            a = max(0, i - ORDERS)
-            for slots, bit in bits(symbols[a : i + CHUNK], place[a : i + CHUNK]):
-                slots, bit = slots[:, i - a :], bit[i - a :]
-                inputs = np.stack([self.odds[k][slots[k]] for k in range(ORDERS)])
-                gate = sum(self.seen[k][slots[k]].astype(np.int64) for k in range(ORDERS))
-                one = self.corrected(self.mixed(inputs, gate), gate)
-                found[i : i + CHUNK] += np.log10(np.where(bit, one, 1 - one))
-        return np.add.reduceat(found, np.flatnonzero(place == 0)) if len(found) else found
-
-
-def bins(x: np.ndarray) -> np.ndarray:
-    return np.clip(np.rint((x + 12) * (BINS - 1) / 24), 0, BINS - 1).astype(np.int64)
-
-
-def fit(table: np.ndarray, words: list[bytes], rate: float = 0.02, batch: int = 2000) -> Speller:
-    """Learn weights and correction online from sample words, each judged by the counts of all others."""
-    every = odds(table)
-    seen = table.sum(axis=2) > 0
-    centre = np.linspace(-12, 12, BINS)
-    model = Speller(every, seen, np.full((ORDERS + 1, ORDERS), 0.4, np.float32), np.tile(squash(centre), (ORDERS + 1, 1)))
-    if not words:
-        return model
-    symbols, place = spelt(words)
-    inputs, gates, ones = [], [], []
-    for slots, bit in bits(symbols, place):
-        counts = np.stack([table[k][slots[k]] for k in range(ORDERS)]).astype(np.float32)
-        counts[:, np.arange(len(bit)), bit.astype(int)] = np.maximum(counts[:, np.arange(len(bit)), bit.astype(int)] - 1, 0)
-        inputs.append(odds(counts))
-        gates.append((counts.sum(axis=2) > 0).sum(axis=0))
-        ones.append(bit)
-    # In reading order: symbol by symbol, bit by bit.
-    inputs, gates, ones = np.stack(inputs, 2).reshape(ORDERS, -1), np.stack(gates, 1).ravel(), np.stack(ones, 1).ravel()
-    hits, tries = squash(centre) * 20 + np.zeros((ORDERS + 1, 1)), np.full((ORDERS + 1, BINS), 20.0)
-    for i in range(0, len(ones), batch):
-        part = slice(i, i + batch)
-        x, gate, one = model.mixed(inputs[:, part], gates[part]), gates[part], ones[part]
-        np.add.at(hits, (gate, bins(x)), one)
-        np.add.at(tries, (gate, bins(x)), 1)
-        error = (one - squash(x)) * inputs[:, part]
-        for g in range(1, ORDERS + 1):
-            if (gate == g).any():
-                model.weights[g] += rate * error[:, gate == g].mean(axis=1)
-    model.rates = hits / tries
-    return model
-
-
-def tokens(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, bytes]:
-    """Hash, row, start and end of every word, A-Z lower-cased, and the lower-cased bytes."""
+class Tokens:
+    """The tokens of a slice of texts, each text closed by END; place counts from 0 within a text."""
+
+    words: np.ndarray
+    row: np.ndarray
+    place: np.ndarray
+    #: For each token its word's bounds in data; both 0 for an end.
+    starts: np.ndarray
+    ends: np.ndarray
+    data: bytes
+
+    def before(self, values: np.ndarray, back: int) -> np.ndarray:
+        """Each token's value of the token so many places before; TEXT_START where the text has none."""
+        out = np.full(len(values), TEXT_START)
+        out[back:] = np.where(self.place[back:] >= back, values[:-back], TEXT_START)
+        return out
+
+    def recent(self) -> np.ndarray:
+        """The number of each token's RECENT hashed contexts: the last word, the shortest of the last 16, and the last word's end."""
+        length = np.minimum(self.ends - self.starts, 254).astype(np.uint64)
+        shortest = self.before(length << np.uint64(56) | self.words >> np.uint64(8), 1)
+        for back in (1, 2, 4, 8):
+            shortest = np.minimum(shortest, self.before(shortest, back))
+        raw, suffix = np.frombuffer(self.data or b" ", np.uint8), np.zeros(len(self.words), np.uint64)
+        for back in range(1, SUFFIX + 1):
+            suffix = suffix << np.uint64(8) | np.where(self.ends - back >= self.starts, raw[self.ends - back], 0).astype(np.uint64)
+        contexts = np.stack([self.before(self.words, 1), scramble(shortest), scramble(self.before(suffix, 1) + np.uint64(1))])
+        return (contexts >> np.uint64(64 - CONTEXT_BITS)).astype(np.int64)
+
+    def sequences(self) -> np.ndarray:
+        """Hash of the last two words, with the low bits free for a code."""
+        return scramble(self.before(self.words, 2) * np.uint64(MULTIPLIER) + self.before(self.words, 1)) & ~LOW
+
+
+def code_of(words: np.ndarray) -> np.ndarray:
+    return (words >> np.uint64(64 - CODE_BITS)).astype(np.int64)
+
+
+def tokens(part: Slice) -> Tokens:
+    """All words of a slice, A-Z lower-cased, and the ends of its texts."""
     folded = LOWER[part.raw]
     starts, ends, row = Slice(part.first, part.bounds, folded).words(WHITE_SPACE)
-    return span_hashes(folded, starts, ends), row, starts, ends, folded.tobytes()
+    lengths = np.bincount(row, minlength=part.rows) + 1
+    at, n = np.arange(len(row)) + row, len(row) + part.rows
+    words, begin, end = np.full(n, END), np.zeros(n, np.int64), np.zeros(n, np.int64)
+    words[at], begin[at], end[at] = span_hashes(folded, starts, ends), starts, ends
+    return Tokens(words, np.repeat(np.arange(part.rows), lengths), np.arange(n) - np.repeat(np.cumsum(lengths) - lengths, lengths), begin, end, folded.tobytes())
+
+
+def spelling_of(own: Tokens, chosen: np.ndarray) -> list[bytes]:
+    return [own.data[a:b] for a, b in zip(own.starts[chosen].tolist(), own.ends[chosen].tolist(), strict=True)]
+
+
+def node_odds(codes: np.ndarray, plain: np.ndarray | float) -> np.ndarray:
+    """Log odds of a one at every node of the codes' tree, from how often each code occurred in each context.
 
+    Node 1 is the root, and node 2 * i + bit follows node i. plain is the rate
+    of ones at each node that few occurrences are drawn towards.
+    """
+    out, level = np.zeros(codes.shape, np.float32), codes
+    for depth in range(CODE_BITS - 1, -1, -1):
+        here = slice(1 << depth, 2 << depth)
+        zeros, ones = level[..., ::2], level[..., 1::2]
+        rate = plain if isinstance(plain, float) else plain[here]
+        out[..., here] = np.log((ones + np.float32(BELIEF) * rate) / (zeros + np.float32(BELIEF) * (1 - rate)))
+        level = zeros + ones
+    return out
+
+
+@dataclass
+class Model:
+    """What the training texts say of codes and spellings.
 
-def bit_counts(texts: DataFrame) -> np.ndarray:
-    """table[order, slot, bit] over all texts; a word counts once for each slice of text that has it."""
+    codes: occurrences of each code; plain and recent: log odds at every node of
+    the codes' tree, overall and by hashed context; spelling: (zeros, ones) by
+    order and slot.
+    """
+
+    codes: np.ndarray
+    plain: np.ndarray
+    recent: np.ndarray
+    spelling: np.ndarray
+
+    def code_log10(self, own: Tokens, guess: np.ndarray, sure: np.ndarray, gate: np.ndarray) -> np.ndarray:
+        """log10 probability of each token's code.
+
+        guess is the code that the last two words suggest, sure the share of
+        cases in which it should be right, and gate the set of weights.
+        """
+        code, contexts, found = code_of(own.words), own.recent() << CODE_BITS, np.ones(len(own.words))
+        rows = int(own.row[-1]) + 1
+        weights = np.tile(START, (rows, 1, 1)).reshape(-1, START.shape[1])
+        firmness = np.full(weights.shape, INERTIA)
+        step = np.log2(own.place // FIRST_STEP + 1).astype(np.int64)
+        order = np.argsort(step, kind="stable")
+        edges = np.searchsorted(step[order], np.arange(step.max() + 2))
+        for first, last in zip(edges[:-1], edges[1:], strict=True):
+            slope = np.zeros(weights.shape)
+            for i in range(first, last, CHUNK):
+                now = order[i : min(i + CHUNK, last)]
+                mine = own.row[now] * len(START) + gate[now]
+                found[now], gain, bend = self.read(code[now], contexts[:, now], guess[now], sure[now], weights[mine].T.astype(np.float32))
+                for k in range(len(gain)):
+                    slope[:, k] += np.bincount(mine, gain[k], len(weights))
+                    firmness[:, k] += np.bincount(mine, bend[k], len(weights))
+            weights += slope / firmness / 2
+        return np.log10(found)
+
+    def read(self, code: np.ndarray, contexts: np.ndarray, guess: np.ndarray, sure: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Probability of each code, and the slope and curvature of its logarithm by each weight."""
+        x, chance = np.zeros(weights.shape, np.float32), np.ones(len(code))
+        gain, bend = np.zeros_like(x), np.zeros_like(x)
+        guessed = np.flatnonzero(sure)
+        guess, odds = guess[guessed], sure[guessed] / (1 - sure[guessed])
+        for depth in range(CODE_BITS):
+            node = 1 << depth | code >> (CODE_BITS - depth)
+            sign = ((code >> (CODE_BITS - 1 - depth) & 1) * 2 - 1).astype(np.float32)
+            x[0] = self.plain[node]
+            for k in range(RECENT):
+                x[k + 1] = self.recent[k][contexts[k] | node]
+            # While the guess agrees with all bits so far, a wrong one would go on agreeing by chance half of the time.
+            agrees = (1 << depth | guess >> (CODE_BITS - depth)) == node[guessed]
+            x[-1, guessed] = np.log1p(odds * 2.0 ** (depth + 1)) * agrees * ((guess >> (CODE_BITS - 1 - depth) & 1) * 2 - 1)
+            right = 1 / (1 + np.exp(-np.clip(np.einsum("kn,kn->n", weights, x) * sign, -16, 16)))
+            chance *= right
+            gain += (1 - right) * sign * x
+            bend += right * (1 - right) * x * x
+        return chance, gain, bend
+
+
+def counted(texts: DataFrame) -> Model:
+    """The model's tables over all tokens of these texts."""
+    sizes = [RECENT << CONTEXT_BITS + CODE_BITS, ORDERS * (2 << TABLE_BITS)]
     parts = 16
 
+    def tables(flat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return flat[: sizes[0]].reshape(RECENT, -1), flat[sizes[0] :].reshape(ORDERS, -1)
+
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, any_text = np.zeros((ORDERS, 1 << TABLE_BITS, 2), np.uint32), False
+        flat, any_text = np.zeros(sum(sizes), np.uint32), False
+        recent, spelling = tables(flat)
         for batch in batches:
             for part in slices(batch.column(0), 2 << 20):
-                words, _, starts, ends, data = tokens(part)
-                first = np.unique(words, return_index=True)[1]
-                if len(first):
-                    any_text = True
-                    count_bits(table, [b"", *(data[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist(), strict=True))])
+                own, any_text = tokens(part), True
+                for k, places in enumerate(own.recent() << CODE_BITS | code_of(own.words)):
+                    np.add.at(recent[k], places, np.uint32(1))
+                _, first, times = np.unique(own.words, return_index=True, return_counts=True)
+                word = own.ends[first] > 0
+                count_spelling(spelling, spelling_of(own, first[word]), times[word])
         if any_text:
-            counts = [zlib.compress(x.tobytes(), 1) for x in np.split(table.ravel(), parts)]
+            counts = [zlib.compress(x.tobytes(), 1) for x in np.array_split(flat, parts)]
             yield pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int32()), pa.array(counts, pa.binary())], names=["part", "counts"])
 
-    def add(key: tuple, tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(np.frombuffer(zlib.decompress(x.as_py()), np.uint32).astype(np.uint64) for table in tables for x in table.column(1))
-        # Beyond 2 ** 31 a slot's counts say no more; both are halved until they fit.
-        pairs = total.reshape(-1, 2)
-        shift = np.maximum(np.ceil(np.log2(pairs.max(axis=1) + 1.0)) - 31, 0).astype(np.uint64)
-        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([zlib.compress((pairs >> shift[:, None]).astype(np.uint32).tobytes(), 1)], pa.binary())], names=["part", "counts"])
+    def add(key: tuple, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(np.frombuffer(zlib.decompress(x.as_py()), np.uint32).astype(np.float64) for table in parts for x in table.column(1))
+        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([zlib.compress(total.astype(np.float32).tobytes(), 1)], pa.binary())], names=["part", "counts"])
 
-    table = np.zeros((parts, ORDERS * (2 << TABLE_BITS) // parts), np.uint32)
+    flat = np.zeros(sum(sizes), np.float32)
+    pieces = np.array_split(flat, parts)
     for row in texts.mapInArrow(count, "part int, counts binary").groupBy("part").applyInArrow(add, "part int, counts binary").toLocalIterator():
-        table[row.part] = np.frombuffer(zlib.decompress(row.counts), np.uint32)
-    return table.reshape(ORDERS, 1 << TABLE_BITS, 2)
-
-
-def features(words: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
-    """Word counts of each text over FEATURES hashed places."""
-    return np.bincount(row * FEATURES + (words % np.uint64(FEATURES)).astype(np.int64), minlength=rows * FEATURES).reshape(rows, FEATURES)
-
-
-def sample(docs: DataFrame) -> tuple[list[bytes], np.ndarray]:
-    """Words and features of the sampled documents; of each, the words with the lowest hashes."""
-    each = SAMPLE_WORDS // SAMPLE_DOCUMENTS
-
-    def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for text in range(len(batch)):
-                for part in slices(batch.column(0).slice(text, 1)):
-                    words, row, starts, ends, data = tokens(part)
-                    chosen = np.unique(words, return_index=True)[1][:each]
-                    found = [data[a:b] for a, b in zip(starts[chosen], ends[chosen], strict=True)]
-                    counts = features(words, row, 1).astype(np.float32).tobytes()
-                    yield pa.RecordBatch.from_arrays([pa.array([found], pa.list_(pa.binary())), pa.array([counts], pa.binary())], names=["words", "counts"])
-
-    lowest = docs.select("id", F.xxhash64("id").alias("hash")).orderBy("hash").limit(SAMPLE_DOCUMENTS).select("id")
-    chosen = docs.join(F.broadcast(lowest), "id", "left_semi").select("text")
-    rows = chosen.mapInArrow(pick, "words array<binary>, counts binary").limit(SAMPLE_DOCUMENTS).collect()
-    return [bytes(w) for r in rows for w in r.words], np.array([np.frombuffer(r.counts, np.float32) for r in rows]).reshape(-1, FEATURES)
-
-
-def kinds_of(counts: np.ndarray, rounds: int = 20) -> np.ndarray:
-    """Log share of each feature in each kind, from documents put in turn to the kind that predicts them best."""
-    if not len(counts):
-        return np.zeros((KINDS, FEATURES))
-    shape = counts / np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1)
-    # Start from documents as unlike each other as can be, among the longer half.
-    long = np.flatnonzero(counts.sum(axis=1) >= np.median(counts.sum(axis=1)))
-    starts = [long[0]]
-    while len(starts) < KINDS:
-        starts.append(long[np.argmin((shape[long] @ shape[starts].T).max(axis=1))])
-    kind = np.argmax(shape @ shape[starts].T, axis=1)
-    for _ in range(rounds):
-        totals = np.array([counts[kind == k].sum(axis=0) for k in range(KINDS)]) + 0.1
-        shares = np.log(totals / totals.sum(axis=1, keepdims=True))
-        kind = np.argmax(counts @ shares.T, axis=1)
-    return shares
-
-
-def word_counts(blocked: DataFrame, blocks: int, shares: np.ndarray) -> DataFrame:
-    """Packed rows that give each block the training counts, by kind, of each of its tokens; blocked: block, text, learn.
-
-    Rows with block -1 hold, for their bucket, the sums of counts, and how many
-    distinct training tokens there are and how many of them occur once.
+        pieces[row.part][:] = np.frombuffer(zlib.decompress(row.counts), np.float32)
+    recent, spelling = tables(flat)
+    recent = recent.reshape(RECENT, -1, 1 << CODE_BITS)
+    codes = recent[0].sum(axis=0, dtype=np.float64)
+    plain = node_odds(codes, 0.5)
+    rates = (1 / (1 + np.exp(-plain))).astype(np.float32)
+    return Model(codes, plain, np.stack([node_odds(table, rates).ravel() for table in recent]), spelling)
+
+
+def corpus_counts(blocked: DataFrame, blocks: int) -> DataFrame:
+    """Packed rows that tell each block what the training texts say of its tokens; blocked: block, text, learn.
+
+    Buckets from 0 hold the training count of each word. Buckets below 0 hold,
+    for each two words in a row, the code that follows most often, how often it
+    does, and how often the two occur. Rows with block -1 hold a bucket's number
+    of tokens, of distinct tokens, and of those that occur once.
     """
 
     def own(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = [np.array([END])], [np.zeros((1, KINDS), np.int64)]
+        words, pairs = [(np.array([END]), np.zeros(1, np.int64))], [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, bool))]
         for batch in batches:
-            learn = np.asarray(batch.column("learn"))
+            learn = np.asarray(batch.column("learn")).astype(bool)
             for part in slices(batch.column("text")):
-                words, row, *_ = tokens(part)
-                kind = np.argmax(features(words, row, part.rows) @ shares.T, axis=1)
-                weight = learn[part.first : part.first + part.rows]
-                counts[0] += np.bincount(kind, weight, KINDS).astype(np.int64)
-                found, where = np.unique(words, return_inverse=True)
-                keys.append(found)
-                counts.append(np.bincount(where * KINDS + kind[row], weight[row], len(found) * KINDS).reshape(-1, KINDS).astype(np.int64))
-        keys, counts, _ = summed(np.concatenate(keys), np.concatenate(counts))
+                own = tokens(part)
+                training = learn[part.first : part.first + part.rows][own.row]
+                found, where = np.unique(own.words, return_inverse=True)
+                words.append((found, np.bincount(where, training, len(found)).astype(np.int64)))
+                pairs.append((own.sequences() | code_of(own.words).astype(np.uint64), training.astype(np.int64), ~training))
+        keys, counts, _ = summed(*map(np.concatenate, zip(*words, strict=True)))
         yield from by_bucket((keys % np.uint64(blocks)).astype(np.int64), key[0].as_py(), keys, counts)
+        keys, training, held = map(np.concatenate, zip(*pairs, strict=True))
+        if len(keys):
+            keys, counts, where = summed(keys, training)
+            asked = np.bincount(where, held, len(keys)) > 0
+            values = np.minimum(counts, (1 << 19) - 1) << (CODE_BITS + 1) | asked.astype(np.int64) << CODE_BITS | (keys & LOW).astype(np.int64)
+            yield from by_bucket(sequence_bucket(keys, blocks), key[0].as_py(), (keys >> np.uint64(32)).astype(np.uint32), values.astype(np.uint32))
 
     def total(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [row for batch in batches for row in unpacked(batch, COUNTS)]
+        bucket = key[0].as_py()
+        if bucket < 0:
+            yield from followers(bucket, [(b.as_py(), np.frombuffer(k.as_py(), np.uint32), np.frombuffer(v.as_py(), np.uint32)) for batch in batches for b, k, v in zip(*batch.columns[1:], strict=True)])
+            return
+        rows = [row for batch in batches for row in unpacked(batch, np.int64)]
         keys, counts, where = summed(np.concatenate([k for _, k, _ in rows]), np.concatenate([c for _, _, c in rows]))
         at = 0
         for block, k, _ in rows:
-            yield packed(key[0].as_py(), block, k, counts[where[at : at + len(k)]])
+            yield packed(bucket, block, k, counts[where[at : at + len(k)]])
             at += len(k)
-        every = counts.sum(axis=1)
-        yield packed(key[0].as_py(), -1, keys[:0], np.array([*counts.sum(axis=0), (every > 0).sum(), (every == 1).sum()]))
+        yield packed(bucket, -1, keys[:0], np.array([counts.sum(), (counts > 0).sum(), (counts == 1).sum()]))
 
     return blocked.groupBy("block").applyInArrow(own, PACKED).groupBy("bucket").applyInArrow(total, PACKED)
 
 
+def sequence_bucket(sequences: np.ndarray, blocks: int) -> np.ndarray:
+    return -1 - (sequences >> np.uint64(CODE_BITS)).astype(np.int64) % blocks
+
+
+def followers(bucket: int, rows: list[tuple[int, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Each block's sequences with their likeliest code; those seen once only where a held-out text asks for them."""
+    keys, values = np.concatenate([k for _, k, _ in rows]).astype(np.uint64), np.concatenate([v for _, _, v in rows]).astype(np.int64)
+    pairs, counts, _ = summed(keys << np.uint64(CODE_BITS) | (values.astype(np.uint64) & LOW), values >> (CODE_BITS + 1))
+    first = np.flatnonzero(np.append(True, np.diff(pairs >> np.uint64(CODE_BITS)) > 0))
+    every = np.add.reduceat(counts, first)
+    # The largest count; of equal ones, the smallest code.
+    best = np.maximum.reduceat(counts << CODE_BITS | (LOW - (pairs & LOW)).astype(np.int64), first)
+    code, most = int(LOW) - (best & int(LOW)), best >> CODE_BITS
+    scale = np.minimum(1.0, 1023 / np.maximum(every, 1))
+    found = code | (most * scale).astype(np.int64) << CODE_BITS | (every * scale).astype(np.int64) << (CODE_BITS + 10)
+    distinct = pairs[first] >> np.uint64(CODE_BITS)
+    for block, k, v in rows:
+        new = np.flatnonzero(np.append(True, np.diff(k.astype(np.int64)) != 0))
+        asked = np.maximum.reduceat(v >> CODE_BITS & 1, new)
+        at = np.searchsorted(distinct, k[new].astype(np.uint64))
+        keep = (every[at] > 1) | ((every[at] == 1) & (asked == 1))
+        if keep.any():
+            yield packed(bucket, block, k[new][keep], found[at[keep]].astype(np.uint32))
+
+
 def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct keys, the sum of each one's counts, and the place of every given key among them."""
     order = np.argsort(keys, kind="stable")
     first = np.append(True, np.diff(keys[order]) > 0)
     where = np.empty(len(keys), np.int64)
     where[order] = np.cumsum(first) - 1
-    return keys[order][first], np.add.reduceat(counts[order], np.flatnonzero(first), axis=0), where
+    return keys[order][first], np.add.reduceat(counts[order], np.flatnonzero(first)), where
+
+
+def known_sequences(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys of bucket and sequence, and what `followers` found for each; one entry at least."""
+    found = [
+        (np.frombuffer(k.as_py(), np.uint32).astype(np.uint64) | np.uint64(-1 - b.as_py() << 32), np.frombuffer(v.as_py(), np.uint32))
+        for b, k, v in zip(rows.column("bucket"), rows.column("keys"), rows.column("values"), strict=True)
+        if b.as_py() < 0
+    ]
+    keys = np.concatenate([np.array([TEXT_START]), *(k for k, _ in found)])
+    order = np.argsort(keys)
+    return keys[order], np.concatenate([np.zeros(1, np.uint32), *(v for _, v in found)])[order].astype(np.int64)
+
+
+def guesses(own: Tokens, learnt: np.ndarray, known: tuple[np.ndarray, np.ndarray], blocks: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each token the code that its last two words suggest, how sure that is, and the set of weights.
+
+    A training text's own occurrence doesn't count.
+    """
+    sequences = own.sequences()
+    wanted = (-1 - sequence_bucket(sequences, blocks)).astype(np.uint64) << np.uint64(32) | sequences >> np.uint64(32)
+    at = np.searchsorted(known[0], wanted)
+    found = np.where(known[0][at] == wanted, known[1][at], 0)
+    code, most, every = found & int(LOW), found >> CODE_BITS & 1023, found >> (CODE_BITS + 10)
+    most = np.maximum(most - (learnt & (code == code_of(own.words))), 0)
+    every = np.maximum(every - learnt, 0)
+    return code, most / (every + 1.0), np.minimum(np.where(most > 0, every, 0), 2)
 
 
 def score(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -302,48 +398,34 @@ def score(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "t
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    learn = docs.where("not held_out").select("id", "text")
-    words, counts = sample(learn)
-    shares = kinds_of(counts)
-    speller = spark.sparkContext.broadcast(fit(bit_counts(learn.select("text")), words))
+    model = spark.sparkContext.broadcast(counted(docs.where("not held_out").select("text")))
     blocked, blocks = in_blocks(docs, "id", "text")
-    counts = written(word_counts(blocked.select("block", "text", (~F.col("held_out")).alias("learn")), blocks, shares), "word-counts")
+    counts = written(corpus_counts(blocked.select("block", "text", (~F.col("held_out")).alias("learn")), blocks), "corpus-counts")
     sums = [np.frombuffer(r["values"], np.int64) for r in counts.where("block < 0").select("values").toLocalIterator()]
-    *by_kind, distinct, once = np.sum(sums, axis=0).tolist() if sums else [0] * (KINDS + 2)
-    n = sum(by_kind)
-    # Share of the spelling in a token's probability.
+    n, distinct, once = np.sum(sums, axis=0).tolist() if sums else [0] * 3
     new = min(max(once / n, 1e-6), 0.5) if n else 1.0
 
-    def token_scores(counts: np.ndarray, spelling: np.ndarray) -> np.ndarray:
-        """log10 probability of tokens under each kind."""
-        known = (1 - COMMON) * counts / np.maximum(by_kind, 1) + COMMON * counts.sum(axis=1, keepdims=True) / max(n, 1)
-        return np.log10((1 - new) * known + new * 10.0 ** spelling[:, None])
-
     def judge(texts: pa.Table, known: pa.Table) -> pa.Table:
-        rows = [*unpacked(known, COUNTS)]
+        rows = [*unpacked(known.filter(pc.greater_equal(known.column("bucket"), 0)), np.int64)]
         keys, counts, _ = summed(np.concatenate([k for _, k, _ in rows]), np.concatenate([c for _, _, c in rows]))
-        every = counts.sum(axis=1)
-        end = np.searchsorted(keys, END)
-        scores, spelt_yet = np.zeros(counts.shape), np.zeros(len(keys), bool)
-        scores[end] = token_scores(counts[end : end + 1], speller.value.log10([b""]))[0]
+        sequences = known_sequences(known)
+        held = np.asarray(texts.column("held_out")).astype(bool)
         out = np.zeros((5, len(texts)))
         # One array, so that a slice's rows are the table's.
         for part in slices(pa.concat_arrays([pa.array([], pa.large_string()), *texts.column("text").cast(pa.large_string()).chunks])):
-            words, row, starts, ends, data = tokens(part)
-            at = np.searchsorted(keys, words)
-            fresh, first = np.unique(at, return_index=True)
-            fresh, first = fresh[~spelt_yet[fresh]], first[~spelt_yet[fresh]]
+            words, mine = tokens(part), slice(part.first, part.first + part.rows)
+            times = counts[np.searchsorted(keys, words.words)]
+            seen = times > 0
+            found = model.value.code_log10(words, *guesses(words, ~held[mine][words.row], sequences, blocks))
+            same_code = model.value.codes[code_of(words.words)]
+            found += np.log10(np.maximum(times, 1) / np.maximum(same_code, 1)) + np.log10(max(1 - new, 1e-300))
+            fresh, where = np.unique(words.words[~seen], return_inverse=True)
             if len(fresh):
-                spelling = speller.value.log10([data[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist(), strict=True)])
-                scores[fresh], spelt_yet[fresh] = token_scores(counts[fresh], spelling), True
-            own = slice(part.first, part.first + part.rows)
-            out[0, own] = np.bincount(row, minlength=part.rows) + 1
-            out[1, own] = np.bincount(row, every[at] > 0, part.rows) + (every[end] > 0)
-            out[2, own] = np.bincount(row, np.log10(every[at] + 1.0), part.rows) + np.log10(every[end] + 1.0)
-            under = np.stack([np.bincount(row, scores[at, k], part.rows) + scores[end, k] for k in range(KINDS)])
-            best = under.max(axis=0)
-            out[3, own] = best + np.log10((10.0 ** (under - best) / KINDS).sum(axis=0))
-            out[4, own] = np.diff(part.bounds)
+                first = np.flatnonzero(~seen)[np.unique(where, return_index=True)[1]]
+                found[~seen] = np.log10(new) + spelling_log10(model.value.spelling, spelling_of(words, first))[where]
+            for i, values in enumerate((None, seen, np.log10(times + 1.0), found)):
+                out[i, mine] = np.bincount(words.row, values, part.rows)
+            out[4, mine] = np.diff(part.bounds)
         names = ["n_tokens", "n_known", "log_counts", "score", "n_bytes"]
         columns = [pa.array(v.astype(np.int64) if name[0] == "n" else v) for name, v in zip(names, out, strict=True)]
         return pa.table([texts.column("id"), texts.column("held_out"), *columns], names=["id", "held_out", *names])

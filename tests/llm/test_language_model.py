@@ -1,4 +1,5 @@
 import math
+import random
 import re
 from collections import Counter
 
@@ -25,14 +26,29 @@ def test_base_scores_match_plain_counts_and_held_out_texts_gain(spark):
     assert np.mean([r.bits_per_byte for r in found if r.held_out and r.doc_id >= 1000]) < 2.5
 
 
-def test_spelling_is_a_probability(spark):
-    table = np.zeros((language_model.ORDERS, 1 << language_model.TABLE_BITS, 2), np.uint32)
-    words = [b"aa", b"ab", b"ba", b"abba"] * 5
-    language_model.count_bits(table, words)
-    speller = language_model.fit(table, words)
+def test_word_order_counts_and_partitions_do_not(spark):
+    # Words of two joined ones, so that two words in a row seldom occur in several texts.
+    rows = [(i, "x", " ".join(map("".join, zip(sentence(i % 300, 80).split(), sentence(i % 300 + 1000, 80).split(), strict=True)))) for i in range(600)]
+    rows += [(7 * i + 2, "copy", rows[i + 300][2]) for i in range(100, 140)]
+    rows += [(7 * i + 2, "mixed", " ".join(random.Random(i).sample(rows[i + 300][2].split(" "), 80))) for i in range(200, 240)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    scores = [{r.doc_id: r.score for r in language_model.score(docs.where("doc_id < 600 or source <> 'x'").repartition(n), (F.col("source") != "x")).where("doc_id > 600").collect()} for n in (1, 5)]
+    assert len(scores[0]) == 80 and all(math.isclose(scores[0][i], scores[1][i], rel_tol=1e-5) for i in scores[0])
+    copies, mixed = ([scores[0][7 * i + 2] for i in range(a, a + 40)] for a in (100, 200))
+    assert max(copies) < 0 and np.mean(copies) > 0.7 * np.mean(mixed)
+
+
+def test_codes_and_spellings_are_probabilities(spark):
+    docs = spark.createDataFrame([(i, "x", sentence(i, 50)) for i in range(50)], SCHEMA)
+    model = language_model.counted(docs.select("text"))
+    codes, context = np.arange(1 << language_model.CODE_BITS), np.full((language_model.RECENT, 1), 5 << language_model.CODE_BITS)
+    for sure in (0.0, 0.5):
+        weights = np.repeat(language_model.START[1][:, None], len(codes), axis=1).astype(np.float32)
+        chance, *_ = model.read(codes, np.repeat(context, len(codes), axis=1), np.full(len(codes), 77), np.full(len(codes), sure), weights)
+        assert math.isclose(chance.sum(), 1, rel_tol=1e-4)
     one_byte = [b"", *(bytes([b]) for b in range(256) if b != 0x20)]
-    assert 0 < (10.0 ** speller.log10(one_byte)).sum() < 1
-    assert speller.log10([b"ab"])[0] > speller.log10([b"zq"])[0] + 2
+    assert 0 < (10.0 ** language_model.spelling_log10(model.spelling, one_byte)).sum() < 1
+    assert language_model.spelling_log10(model.spelling, [b"kari"])[0] > language_model.spelling_log10(model.spelling, [b"qxzw"])[0] + 2
 
 
 def test_nothing_to_learn_from_and_empty_table(spark):
