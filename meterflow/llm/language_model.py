@@ -31,11 +31,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm.blocks import PACKED, by_bucket, in_blocks, packed, unpacked
+from meterflow.llm.blocks import PACKED, by_bucket, in_blocks, packed
 from meterflow.llm.linking import written
 from meterflow.llm.text import LOWER, MULTIPLIER, WHITE_SPACE, Slice, scramble, slices, span_hashes
 
@@ -281,8 +280,48 @@ def counted(texts: DataFrame) -> Model:
     return Model(codes, plain, np.stack([node_odds(table, rates).ravel() for table in recent]), spelling)
 
 
+def compressed(docs: DataFrame) -> DataFrame:
+    """docs with its column text, the last one, as compressed bytes, which halves what a shuffle writes; null becomes empty."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = pa.array([zlib.compress((x.as_py() or "").encode(), 1) for x in batch.column("text")], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], texts], names=batch.schema.names)
+
+    kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in docs.schema.fields[:-1])
+    return docs.mapInArrow(run, f"{kept}, text binary")
+
+
+def restored(texts: pa.Array | pa.ChunkedArray) -> pa.Array:
+    return pa.array([zlib.decompress(x.as_py()) for x in texts], pa.large_binary()).cast(pa.large_string())
+
+
+def planes(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Packed rows with the first bytes of all numbers together, then the second ones and so on, which compresses well."""
+    for row in rows:
+        size = width(row.column(0)[0].as_py())
+        turned = [pa.array([np.frombuffer(c[0].as_py(), np.uint8).reshape(-1, size).T.tobytes()], pa.binary()) for c in row.columns[2:]]
+        yield pa.RecordBatch.from_arrays([*row.columns[:2], *turned], names=row.schema.names)
+
+
+def width(bucket: int) -> int:
+    """Bytes of a bucket's numbers: words have 64-bit keys and counts, sequences 32-bit ones."""
+    return 8 if bucket >= 0 else 4
+
+
+def numbers(bucket: int, data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(np.frombuffer(data, np.uint8).reshape(width(bucket), -1).T.tobytes(), kind)
+
+
+def rows_of(packed_rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """(bucket, block, keys, values) of each row that went through `planes`."""
+    for bucket, block, keys, values in zip(*(packed_rows.column(c).to_pylist() for c in ("bucket", "block", "keys", "values")), strict=True):
+        kinds = (np.uint64, np.int64) if bucket >= 0 else (np.uint32, np.uint32)
+        yield bucket, block, numbers(bucket, keys, kinds[0]), numbers(bucket, values, kinds[1])
+
+
 def corpus_counts(blocked: DataFrame, blocks: int) -> DataFrame:
-    """Packed rows that tell each block what the training texts say of its tokens; blocked: block, text, learn.
+    """Packed rows that tell each block what the training texts say of its tokens; blocked: block, learn, text.
 
     Buckets from 0 hold the training count of each word. Buckets below 0 hold,
     for each two words in a row, the code that follows most often, how often it
@@ -294,33 +333,24 @@ def corpus_counts(blocked: DataFrame, blocks: int) -> DataFrame:
         words, pairs = [(np.array([END]), np.zeros(1, np.int64))], [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, bool))]
         for batch in batches:
             learn = np.asarray(batch.column("learn")).astype(bool)
-            for part in slices(batch.column("text")):
+            for part in slices(restored(batch.column("text"))):
                 own = tokens(part)
                 training = learn[part.first : part.first + part.rows][own.row]
                 found, where = np.unique(own.words, return_inverse=True)
                 words.append((found, np.bincount(where, training, len(found)).astype(np.int64)))
                 pairs.append((own.sequences() | code_of(own.words).astype(np.uint64), training.astype(np.int64), ~training))
         keys, counts, _ = summed(*map(np.concatenate, zip(*words, strict=True)))
-        yield from by_bucket((keys % np.uint64(blocks)).astype(np.int64), key[0].as_py(), keys, counts)
+        yield from planes(by_bucket((keys % np.uint64(blocks)).astype(np.int64), key[0].as_py(), keys, counts))
         keys, training, held = map(np.concatenate, zip(*pairs, strict=True))
         if len(keys):
             keys, counts, where = summed(keys, training)
             asked = np.bincount(where, held, len(keys)) > 0
             values = np.minimum(counts, (1 << 19) - 1) << (CODE_BITS + 1) | asked.astype(np.int64) << CODE_BITS | (keys & LOW).astype(np.int64)
-            yield from by_bucket(sequence_bucket(keys, blocks), key[0].as_py(), (keys >> np.uint64(32)).astype(np.uint32), values.astype(np.uint32))
+            yield from planes(by_bucket(sequence_bucket(keys, blocks), key[0].as_py(), (keys >> np.uint64(32)).astype(np.uint32), values.astype(np.uint32)))
 
     def total(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket = key[0].as_py()
-        if bucket < 0:
-            yield from followers(bucket, [(b.as_py(), np.frombuffer(k.as_py(), np.uint32), np.frombuffer(v.as_py(), np.uint32)) for batch in batches for b, k, v in zip(*batch.columns[1:], strict=True)])
-            return
-        rows = [row for batch in batches for row in unpacked(batch, np.int64)]
-        keys, counts, where = summed(np.concatenate([k for _, k, _ in rows]), np.concatenate([c for _, _, c in rows]))
-        at = 0
-        for block, k, _ in rows:
-            yield packed(bucket, block, k, counts[where[at : at + len(k)]])
-            at += len(k)
-        yield packed(bucket, -1, keys[:0], np.array([counts.sum(), (counts > 0).sum(), (counts == 1).sum()]))
+        rows = [row[1:] for batch in batches for row in rows_of(batch)]
+        yield from planes((known_words if key[0].as_py() >= 0 else followers)(key[0].as_py(), rows))
 
     return blocked.groupBy("block").applyInArrow(own, PACKED).groupBy("bucket").applyInArrow(total, PACKED)
 
@@ -329,6 +359,16 @@ def sequence_bucket(sequences: np.ndarray, blocks: int) -> np.ndarray:
     return -1 - (sequences >> np.uint64(CODE_BITS)).astype(np.int64) % blocks
 
 
+def known_words(bucket: int, rows: list[tuple[int, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Each block's words with their counts in all blocks, and the bucket's sums."""
+    keys, counts, where = summed(np.concatenate([k for _, k, _ in rows]), np.concatenate([c for _, _, c in rows]))
+    at = 0
+    for block, k, _ in rows:
+        yield packed(bucket, block, k, counts[where[at : at + len(k)]])
+        at += len(k)
+    yield packed(bucket, -1, keys[:0], np.array([counts.sum(), (counts > 0).sum(), (counts == 1).sum()]))
+
+
 def followers(bucket: int, rows: list[tuple[int, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
     """Each block's sequences with their likeliest code; those seen once only where a held-out text asks for them."""
     keys, values = np.concatenate([k for _, k, _ in rows]).astype(np.uint64), np.concatenate([v for _, _, v in rows]).astype(np.int64)
@@ -359,13 +399,9 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[order][first], np.add.reduceat(counts[order], np.flatnonzero(first)), where
 
 
-def known_sequences(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def known_sequences(rows: list[tuple[int, int, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """Sorted keys of bucket and sequence, and what `followers` found for each; one entry at least."""
-    found = [
-        (np.frombuffer(k.as_py(), np.uint32).astype(np.uint64) | np.uint64(-1 - b.as_py() << 32), np.frombuffer(v.as_py(), np.uint32))
-        for b, k, v in zip(rows.column("bucket"), rows.column("keys"), rows.column("values"), strict=True)
-        if b.as_py() < 0
-    ]
+    found = [(k.astype(np.uint64) | np.uint64(-1 - bucket << 32), v) for bucket, _, k, v in rows if bucket < 0]
     keys = np.concatenate([np.array([TEXT_START]), *(k for k, _ in found)])
     order = np.argsort(keys)
     return keys[order], np.concatenate([np.zeros(1, np.uint32), *(v for _, v in found)])[order].astype(np.int64)
@@ -400,19 +436,18 @@ def score(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "t
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     model = spark.sparkContext.broadcast(counted(docs.where("not held_out").select("text")))
     blocked, blocks = in_blocks(docs, "id", "text")
-    counts = written(corpus_counts(blocked.select("block", "text", (~F.col("held_out")).alias("learn")), blocks), "corpus-counts")
-    sums = [np.frombuffer(r["values"], np.int64) for r in counts.where("block < 0").select("values").toLocalIterator()]
+    counts = written(corpus_counts(compressed(blocked.select("block", (~F.col("held_out")).alias("learn"), "text")), blocks), "corpus-counts")
+    sums = [numbers(0, r["values"], np.int64) for r in counts.where("block < 0").select("values").toLocalIterator()]
     n, distinct, once = np.sum(sums, axis=0).tolist() if sums else [0] * 3
     new = min(max(once / n, 1e-6), 0.5) if n else 1.0
 
     def judge(texts: pa.Table, known: pa.Table) -> pa.Table:
-        rows = [*unpacked(known.filter(pc.greater_equal(known.column("bucket"), 0)), np.int64)]
-        keys, counts, _ = summed(np.concatenate([k for _, k, _ in rows]), np.concatenate([c for _, _, c in rows]))
-        sequences = known_sequences(known)
+        rows = [*rows_of(known)]
+        keys, counts, _ = summed(*(np.concatenate([row[i] for row in rows if row[0] >= 0]) for i in (2, 3)))
+        sequences = known_sequences(rows)
         held = np.asarray(texts.column("held_out")).astype(bool)
         out = np.zeros((5, len(texts)))
-        # One array, so that a slice's rows are the table's.
-        for part in slices(pa.concat_arrays([pa.array([], pa.large_string()), *texts.column("text").cast(pa.large_string()).chunks])):
+        for part in slices(restored(texts.column("text"))):
             words, mine = tokens(part), slice(part.first, part.first + part.rows)
             times = counts[np.searchsorted(keys, words.words)]
             seen = times > 0
@@ -432,7 +467,7 @@ def score(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "t
 
     kind = docs.schema["id"].dataType.simpleString()
     scored = (
-        blocked.select("block", "id", "held_out", "text").groupBy("block")
+        compressed(blocked.select("block", "id", "held_out", "text")).groupBy("block")
         .cogroup(counts.where("block >= 0").groupBy("block"))
         .applyInArrow(judge, f"id {kind}, held_out boolean, n_tokens long, n_known long, log_counts double, score double, n_bytes long")
     )
