@@ -3,7 +3,9 @@
 Benchmark items are cut into windows of consecutive normalised words. Their
 hashes go to every executor as one sorted table; each document's windows are
 looked up in it, and a hit counts only after its words were compared with the
-item's own. Documents are scanned in place, without a shuffle.
+item's own. Documents are scanned in place, without a shuffle. The table takes
+about five times the bytes of the items' texts, and a worker holds one block of
+items at a time.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meterflow.llm.linking import written
 from meterflow.llm.text import LOWER, NOT_ALPHANUMERIC, Slice, slices, span_hashes, unused_name, window_hashes, with_struct
 
 WINDOW = 10
@@ -37,26 +40,44 @@ def normalised(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
 
 
 class Windows:
-    """The windows of some benchmark items, by window length and hash."""
+    """The windows of some benchmark items, as flat arrays.
+
+    data holds the items' lower-cased texts one after another, starts and ends
+    the bounds of their words in it, and first_word each item's first word.
+    tables gives, by window length, the sorted hashes and the first word of each.
+    """
 
     def __init__(self, items: list[tuple[str, str]], window: int):
-        self.items: dict[bytes, list[str]] = defaultdict(list)
-        hashes = defaultdict(set)
-        texts = pa.array([text for _, text in items], pa.string())
-        for part in slices(texts):
-            folded, starts, ends, row = normalised(part)
-            words, data = span_hashes(folded, starts, ends), folded.tobytes()
-            edges = np.searchsorted(row, np.arange(part.rows + 1))
-            for i, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
-                size = min(window, int(b - a))
-                if not size:
-                    continue
-                for k, h in enumerate(window_hashes(words[a:b], size)):
-                    passage = joined(data, starts, ends, a + k, size)
-                    hashes[size].add(int(h))
-                    if items[part.first + i][0] not in self.items[passage]:
-                        self.items[passage].append(items[part.first + i][0])
-        self.hashes = {size: np.sort(np.array(list(found), np.uint64)) for size, found in hashes.items()}
+        self.names = [name for name, _ in items]
+        data, starts, ends, counts = [], [np.zeros(0, np.int32)], [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+        tables, n_bytes, n_words = defaultdict(list), 0, 0
+        for part in slices(pa.array([text for _, text in items], pa.string())):
+            folded, begin, end, row = normalised(part)
+            words, of_item = span_hashes(folded, begin, end), np.bincount(row, minlength=part.rows)
+            for size in np.unique(np.minimum(of_item[of_item > 0], window)).tolist():
+                # A shorter item is one window as a whole.
+                at = np.flatnonzero((row[: len(row) - size + 1] == row[size - 1 :]) & ((size == window) | (of_item[row[: len(row) - size + 1]] == size)))
+                tables[size].append((window_hashes(words, size)[at], (at + n_words).astype(np.int32)))
+            data.append(folded.tobytes())
+            starts.append((begin + n_bytes).astype(np.int32))
+            ends.append((end + n_bytes).astype(np.int32))
+            counts.append(of_item)
+            n_bytes, n_words = n_bytes + len(folded), n_words + len(words)
+        self.data, self.starts, self.ends = b"".join(data), np.concatenate(starts), np.concatenate(ends)
+        counts = np.concatenate(counts)
+        self.first_word = np.cumsum(counts) - counts
+        self.tables = {}
+        for size, found in tables.items():
+            hashes, at = (np.concatenate(x) for x in zip(*found, strict=True))
+            order = np.argsort(hashes, kind="stable")
+            self.tables[size] = hashes[order], at[order]
+
+    def items_with(self, passage: bytes, size: int, h: np.uint64) -> set[str]:
+        """The items that have this window of `size` words, whose hash is h."""
+        hashes, at = self.tables[size]
+        first, last = np.searchsorted(hashes, h), np.searchsorted(hashes, h, "right")
+        same = [k for k in at[first:last] if joined(self.data, self.starts, self.ends, k, size) == passage]
+        return {self.names[i] for i in np.searchsorted(self.first_word, same, "right") - 1}
 
     def find(self, texts: pa.Array) -> list[list]:
         """The HITS of every text: its word count, the places of hit words, and the items found."""
@@ -65,15 +86,18 @@ class Windows:
             folded, starts, ends, row = normalised(part)
             n_words[part.first : part.first + part.rows] = np.bincount(row, minlength=part.rows)
             words, data = span_hashes(folded, starts, ends), None
-            hit, found = np.zeros(len(words), bool), defaultdict(set)
-            for size, table in self.hashes.items():
+            hit, found, known = np.zeros(len(words), bool), defaultdict(set), {}
+            for size, (hashes, _) in self.tables.items():
                 windows = window_hashes(words, size)
-                near = table[np.minimum(np.searchsorted(table, windows), len(table) - 1)]
+                near = hashes[np.minimum(np.searchsorted(hashes, windows), len(hashes) - 1)]
                 for k in np.flatnonzero((near == windows) & (row[: len(windows)] == row[size - 1 :])):
                     data = data or folded.tobytes()
-                    if of := self.items.get(joined(data, starts, ends, k, size)):
+                    passage = joined(data, starts, ends, k, size)
+                    if passage not in known:
+                        known[passage] = self.items_with(passage, size, windows[k])
+                    if known[passage]:
                         hit[k : k + size] = True
-                        found[int(row[k])].update(of)
+                        found[int(row[k])] |= known[passage]
             begin = np.searchsorted(row, np.arange(part.rows))
             for i, names in found.items():
                 stop = begin[i] + n_words[part.first + i]
@@ -110,11 +134,15 @@ def find_passages(
     is never found. A null or empty text has no words and no hits. Items are
     named by their id as text; rows without an id or text are left out, and a
     repeated id counts once. A benchmark larger than `block_bytes` is searched
-    for block by block, each with its own pass over the texts.
+    for block by block, each with its own pass over the texts, whose result is
+    written to the shared folder before the next begins.
     """
     name = unused_name(docs, "hits")
-    found = None
+    found = table = None
     for block in item_blocks(benchmark, item, item_text, block_bytes):
+        if table is not None:
+            found = written(found, "benchmark-hits")
+            table.unpersist()
         table = docs.sparkSession.sparkContext.broadcast(Windows(block, window))
         more = unused_name(found if found is not None else docs, "hits")
         found = with_struct(docs if found is None else found, text, more, HITS, lambda texts, t=table: t.value.find(texts))

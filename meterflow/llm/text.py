@@ -30,16 +30,19 @@ WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 NOT_ALPHANUMERIC = np.zeros(256, bool)
 NOT_ALPHANUMERIC[[*range(0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)]] = True
 
-_powers = {base: np.ones(1, np.uint64) for base in (MULTIPLIER, INVERSE)}
+_powers: dict[int, np.ndarray] = {}
 
 
 def powers(base: int, n: int) -> np.ndarray:
-    """base ** 0 .. base ** (n - 1) modulo 2 ** 64, kept for the next call."""
-    if len(_powers[base]) < n:
-        table = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
-        table[0] = 1
-        _powers[base] = np.multiply.accumulate(table)
-    return _powers[base][:n]
+    """base ** 0 .. base ** (n - 1) modulo 2 ** 64; only what a usual slice needs is kept for the next call."""
+    if n <= SLICE_BYTES + 1 and base in _powers:
+        return _powers[base][:n]
+    table = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
+    table[0] = 1
+    np.multiply.accumulate(table, out=table)
+    if n <= SLICE_BYTES + 1:
+        _powers[base] = table
+    return table[:n]
 
 
 def scramble(h: np.ndarray) -> np.ndarray:

@@ -1,3 +1,4 @@
+import pickle
 import re
 
 from meterflow.llm import decontamination
@@ -38,6 +39,12 @@ def test_hits_match_brute_force_in_one_and_many_blocks(spark):
         assert {r.doc_id: (r[name].n_words, r[name].words, r[name]["items"]) for r in found.collect()} == expected
 
 
+def test_sent_table_is_a_small_multiple_of_the_items(spark):
+    texts = [sentence(i, 500) for i in range(200)]
+    sent = pickle.dumps(decontamination.Windows([(str(i), text) for i, text in enumerate(texts)], 10))
+    assert len(sent) < 6 * sum(len(text.encode()) for text in texts)
+
+
 def test_passages_are_cut_and_clean_documents_stay(spark):
     passage = sentence(7, 12)
     rows = [(1, f"Before, é {passage.upper().replace('É', 'é').replace('Ó', 'ó')}! after", 0), (2, passage, 0), (3, "clean text", 10), (4, None, None), (5, "", 0)]
