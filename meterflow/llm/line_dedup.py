@@ -118,12 +118,14 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", per
     """
     firsts = written(classes(docs, key, text, percent), "line-classes")
     # A set of n words has no similar set but itself unless one more word leaves it similar.
-    entries = firsts.where(100 * F.col("n") >= percent * (F.col("n") + 1)).select("at", "n", "bits", F.posexplode("prefix").alias("place", "word"))
+    several = firsts.where(100 * F.col("n") >= percent * (F.col("n") + 1))
+    by_word = ["at", "n", "bits", F.posexplode("prefix").alias("place", "word")]
+    entries = several.select(by_word)
     columns = [F.col("a.at").alias("earlier"), F.col("b.at").alias("later")]
     least = entries.groupBy("word").agg(F.min(F.struct("at", "n", "bits", "place")).alias("a"), F.count("*").alias("lines")).where("lines > 1")
     stars = entries.alias("b").join(least, "word").where(could_match(percent)).select(columns)
     settled = written(similar(stars, docs, key, text, percent), "settled-lines")
-    rest = entries.join(settled, "at", "left_anti")
+    rest = several.join(settled, "at", "left_anti").select(by_word)
     pairs = entries.alias("a").join(rest.alias("b"), F.col("a.word") == F.col("b.word")).where(could_match(percent)).select(columns)
     near = settled.union(similar(pairs, docs, key, text, percent))
     kept = firsts.select("at").join(near, "at", "left_anti")
