@@ -30,6 +30,11 @@ FREQUENT = 40
 COUNTED_AT_ONCE = 500_000
 
 
+def joined(a: DataFrame, b: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """A join that never gathers a side on the driver: all these tables grow with the vocabulary, and pack far smaller on disk than in memory."""
+    return a.join(b.hint("merge"), on, how)
+
+
 def lower_ascii(text: str) -> str:
     """A-Z in lower case; other letters stay as they are."""
     return text.encode().lower().decode()
@@ -69,9 +74,9 @@ def gram_index(words: DataFrame) -> DataFrame:
     holders = cut.groupBy("gram").agg(F.count("*").alias("holders"), F.min("beginning").alias("beginning"), F.max("is_full").alias("is_full"))
     holders = written(holders, "gram_holders")
     frequent = holders.where(F.col("holders") > FREQUENT).select(F.col("gram").alias("beginning"), F.lit(True).alias("is_longer"))
-    dictionary = holders.where((F.col("holders") <= FREQUENT) | F.col("is_full")).join(frequent, "beginning", "left")
+    dictionary = joined(holders.where((F.col("holders") <= FREQUENT) | F.col("is_full")), frequent, "beginning", "left")
     dictionary = dictionary.where(F.col("beginning").isNull() | F.col("is_longer")).select("gram", "holders")
-    chosen = cut.select("word", "length", "at", "size", "gram").join(dictionary, "gram")
+    chosen = joined(cut.select("word", "length", "at", "size", "gram"), dictionary, "gram")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("gram", F.lit(64)).cast("int"))
     lists = chosen.groupBy("word", "length").agg(
         F.bit_or(bit).alias("grams"), F.sort_array(F.collect_list(F.struct("holders", "gram", "at", "size"))).alias("list")
@@ -93,7 +98,7 @@ def near_words(words: DataFrame) -> DataFrame:
     sides = F.array(F.col("entry.at"), F.col("entry.at") - F.col("length") - 1)
     entries = entries.select("word", "length", "grams", "touched", F.col("entry.gram").alias("gram"), F.explode(sides).alias("place"))
     a, b = entries.alias("a"), entries.alias("b")
-    pairs = a.join(b, ["gram", "place"]).where(
+    pairs = joined(a, b, ["gram", "place"]).where(
         (F.abs(F.col("a.length") - F.col("b.length")) <= 1)
         # Words of one length meet at both places; one will do.
         & ((F.col("place") > 0) | (F.col("a.length") != F.col("b.length")))
@@ -112,7 +117,7 @@ def roots(forms: DataFrame) -> DataFrame:
     ends = written(forms.select("word", F.col("form").alias("root")), "roots")
     while True:
         further = ends.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        step = written(ends.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "roots")
+        step = written(joined(ends, further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "roots")
         ends = step.select("word", "root")
         if step.where("moved").isEmpty():
             return ends
@@ -127,12 +132,12 @@ def variants(counts: DataFrame) -> DataFrame:
     itself if it has none. An empty table gives an empty one.
     """
     words = written(counts.where((F.col("n") >= LEAST_COUNT) & (F.length("word") >= LEAST_LETTERS)).select("word", "n"), "words")
-    near = near_words(words).join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
+    near = joined(near_words(words), words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
     best = near.groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct(-F.col("near_n"), "near")).alias("best"))
     is_form = -F.col("best.col1") >= 2 * F.col("n")
-    found = words.join(best, "word", "left").select(
+    found = joined(words, best, "word", "left").select(
         "word", F.when(is_form, F.col("best.near")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(is_form, -F.col("best.col1")).alias("form_n")
     )
     found = written(found, "forms")
     ends = roots(found.where("form IS NOT NULL"))
-    return found.join(ends, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return joined(found, ends, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -62,3 +62,9 @@ def test_empty_table(spark):
     one = spark.createDataFrame([("alone", 5)], "word string, n long")
     assert found(spelling.variants(one)) == {"alone": (None, "alone", 5, 0, None)}
     assert spelling.near_words(one.select(F.col("word"))).count() == 0
+
+
+def test_no_table_of_words_is_gathered_on_the_driver(spark):
+    words = spark.createDataFrame([(w, 3 + i) for i, w in enumerate(("house", "horse", "mouse", "houses"))], "word string, n long")
+    for found in (spelling.gram_index(words), spelling.variants(words)):
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
