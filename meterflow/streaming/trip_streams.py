@@ -35,15 +35,20 @@ from meterflow.streaming.summaries import FOLD_EVERY, summary_stream
 # default Spark passes over files a week older than the newest it has seen.
 MAX_FILE_AGE = "36500d"
 REPORT_YEAR = 2025
+BATCH_BYTES = 1 << 30
 
 
 def file_stream(
-    spark: SparkSession, source: str, schema: StructType = TRIP_SCHEMA, files_per_batch: int = 1
+    spark: SparkSession, source: str, schema: StructType = TRIP_SCHEMA, files_per_batch: int | None = 1
 ) -> DataFrame:
-    """A stream of the Parquet files at `source` (a folder or glob), oldest first, with a declared schema."""
+    """A stream of the Parquet files at `source` (a folder or glob), oldest first, with a declared schema.
+
+    Without `files_per_batch` a batch takes files up to BATCH_BYTES.
+    """
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option(*limit)
         .option("latestFirst", False)
         .option("maxFileAge", MAX_FILE_AGE)
         .parquet(source)
@@ -88,7 +93,7 @@ def ingest_trip_files(
 
 
 def dedupe_trip_stream(
-    spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Emit each trip record once, even when its copy comes in a later batch; returns the table.
 
@@ -96,7 +101,9 @@ def dedupe_trip_stream(
     batch drops repeats within itself and then the ids that earlier batches
     wrote for its months, so months may come late, out of order or in parts.
     Each batch writes `batch_id=<n>`, split by month; a replay overwrites only
-    its own rows, and only the batch's months are read back.
+    its own rows, and only the batch's months are read back. By default a batch
+    is limited by size, not by files: a month in many small files would
+    otherwise be read back once for each of them.
     """
     written = StructType([*TRIP_SCHEMA.fields, StructField("batch_id", LongType())])
 

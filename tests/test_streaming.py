@@ -170,3 +170,12 @@ def test_summaries_are_folded_while_files_arrive_and_after_a_stop(spark, trips,
     summaries.fold(spark, log, ["source_month", "passenger_count"], 7)
     again = trip_streams.fare_summary_stream(spark, f"{drop}/*.parquet", log, checkpoint, fold_every=3)
     assert rows_of(again.toPandas()) == expected_fare_summary(trips)
+
+
+def test_small_files_are_deduplicated_together(spark, trips, scratch):
+    """Files of one month are not read back once for each further file."""
+    for part in range(4):
+        trips.where(F.col("DOLocationID") % 4 == part).coalesce(1).write.parquet(f"{scratch}/drop/{part}.parquet")
+    got = trip_streams.dedupe_trip_stream(spark, f"{scratch}/drop/*.parquet", f"{scratch}/out", f"{scratch}/checkpoint")
+    assert rows_of(got.toPandas()) == rows_of(dedupe_by_key(trips).toPandas())
+    assert len([f for f in os.listdir(f"{scratch}/out") if f.startswith("batch_id=")]) == 1
