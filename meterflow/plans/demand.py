@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.columns import in_calendar_year, micros_since, ntz
-from meterflow.operators.rows import dedupe_by_key
+from meterflow.operators.rows import dealt_by_key, dedupe_by_key
 from meterflow.plans.trip_reports import DISTINCT_TRIPS_SQL, REPORT_YEAR, zones_by_int_key
 from meterflow.sources.tables import TRIP_KEY
 
@@ -106,7 +106,7 @@ def fleet_in_use_by_hour(trips: DataFrame, year: int = REPORT_YEAR) -> DataFrame
     first, days = f"{year}-01-01", (datetime.date(year + 1, 1, 1) - datetime.date(year, 1, 1)).days
     start = F.greatest(micros_since("tpep_pickup_datetime", first), F.lit(0))
     stop = F.least(micros_since("tpep_dropoff_datetime", first), F.lit(days * DAY))
-    rides = dedupe_by_key(trips.select(TRIP_KEY, start.alias("start"), stop.alias("stop")).where("start < stop"))
+    rides = dedupe_by_key(dealt_by_key(trips.select(TRIP_KEY, start.alias("start"), stop.alias("stop")).where("start < stop")))
     changes = rides.select(
         F.inline(F.array(*[F.struct(F.col(at).alias("at"), F.lit(by).cast("bigint").alias("change")) for at, by in (("start", 1), ("stop", -1))]))
     ).where(F.col("at") < days * DAY)

@@ -8,6 +8,7 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
+from meterflow.operators.rows import dealt_by_key
 from meterflow.plans import demand
 from tests.conftest import duck_tables, rows_of, table_folders
 
@@ -78,3 +79,9 @@ def test_fleet_in_use_matches_plain_counting(spark, sf0001):
     assert rows_of(demand.fleet_in_use_by_hour(some).toPandas()) == rows_of(pd.DataFrame(in_use(rides)))
     idle = demand.fleet_in_use_by_hour(some.limit(0))
     assert idle.count() == 8760 and idle.where("peak_trips <> 0 OR mean_trips <> 0").count() == 0
+
+
+def test_more_rows_make_more_parts_not_larger_ones(spark):
+    rows = spark.range(20_000).select((F.col("id") % 10_000).alias("trip_id"))
+    parts = dealt_by_key(rows, rows=1000).groupBy(F.spark_partition_id().alias("part")).agg(F.count("*").alias("n"), F.count_distinct("trip_id").alias("ids")).collect()
+    assert len(parts) == 20 and max(p.n for p in parts) < 2000 and sum(p.ids for p in parts) == 10_000
