@@ -8,19 +8,20 @@ reach the driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from multiprocessing.pool import ThreadPool
+
 from pyspark.ml import PipelineModel
-from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.operators.cleaning import clean_trips
 from meterflow.operators.metrics import regression_metrics
-from meterflow.operators.models import FEATURES_COL, LABEL_COL, assemble_features, gbt_regressor, within_training_range
+from meterflow.operators.models import LABEL_COL, assemble_features, binned_rows, feature_bins, gbt_regressor
 from meterflow.operators.rows import dedupe_by_key
 from meterflow.operators.splits import BUCKET_DIGITS, key_hash
-from meterflow.plans.experiments import SEED, fare_model_input, keyed_sets, materialized, spread_for_training
+from meterflow.plans.experiments import SEED, boosting_input, fit_fare_trees, keyed_sets, materialized, training_cells
 from meterflow.sources.files import write_parquet
 from meterflow.sources.tables import FEATURES, MODEL_COLUMNS, TRIP_KEY
 
@@ -38,13 +39,12 @@ def hash_share(seed: int, key: str = TRIP_KEY) -> Column:
 
 def store_fare_model(trips: DataFrame, path: str) -> None:
     """Fit the fare model on all cleaned trips and store it, replacing one stored there before."""
-    with materialized(spread_for_training(fare_model_input(trips))) as (train,):
-        within_training_range(gbt_regressor().fit(train), train).write().overwrite().save(path)
+    fit_fare_trees(gbt_regressor(), boosting_input(trips)).write().overwrite().save(path)
 
 
 def score_fares(trips: DataFrame, model_path: str, out: str) -> DataFrame:
     """Predict the fare of every cleaned trip with the stored model and write one row for each; returns them."""
-    data = assemble_features(clean_trips(trips, keep=(TRIP_KEY, MONTH)), keep=(TRIP_KEY, MONTH))
+    data = assemble_features(clean_trips(trips, keep=(TRIP_KEY, MONTH)), keep=(TRIP_KEY, MONTH, *FEATURES))
     scored = PipelineModel.load(model_path).transform(data).select(TRIP_KEY, MONTH, LABEL_COL, "prediction")
     write_parquet(scored, out, mode="overwrite")
     return trips.sparkSession.read.parquet(out)
@@ -133,6 +133,21 @@ SELECT source_month, column_name, trips, max(abs(new_share - old_share)) AS drif
 # Tuning and explaining the model
 
 
+def fold_errors(estimator: GBTRegressor, depths: Sequence[int], train: DataFrame, fold: DataFrame) -> list[float]:
+    """Root mean squared error on the fold's rows for each depth, after fitting on the training rows."""
+    bins = feature_bins(train, estimator.getMaxBins())
+    off = F.col(LABEL_COL) - F.col("prediction")
+    with training_cells(train, bins) as cells, materialized(binned_rows(fold, bins)) as (held_out,):
+
+        def error(depth: int) -> float:
+            scored = estimator.copy({estimator.maxDepth: depth}).fit(cells).transform(held_out)
+            # The rows of a cell share a prediction: their errors are its own and their deviations from their mean.
+            return scored.agg(F.sqrt(F.sum(F.col("squares") + F.col("rows") * off * off) / F.sum("rows"))).first()[0]
+
+        with ThreadPool(len(depths)) as pool:
+            return pool.map(error, depths)
+
+
 def fare_model_tuning(trips: DataFrame, depths: tuple[int, ...] = (2, 4, 6), folds: int = 3) -> DataFrame:
     """Choose the tree depth by cross-validation over the training trips; one row per depth.
 
@@ -140,23 +155,16 @@ def fare_model_tuning(trips: DataFrame, depths: tuple[int, ...] = (2, 4, 6), fol
     Only the chosen depth (the smaller of equals) is fitted on all training
     trips and meets the test trips: test_rmse and test_r2 are NULL for others.
     """
-    train, test = keyed_sets(fare_model_input(trips))
-    estimator = gbt_regressor()
-    validator = CrossValidator(
-        estimator=estimator,
-        estimatorParamMaps=ParamGridBuilder().addGrid(estimator.maxDepth, sorted(depths)).build(),
-        evaluator=RegressionEvaluator(labelCol=LABEL_COL, metricName="rmse"),
-        numFolds=folds,
-        foldCol="fold",
-        parallelism=len(depths),
-    )
+    train, test = keyed_sets(boosting_input(trips))
+    estimator, depths = gbt_regressor(), tuple(sorted(depths))
     fold = F.floor(hash_share(SEED) * folds).cast("int")
-    with materialized(spread_for_training(train.withColumn("fold", fold))) as (kept,):
-        fitted = validator.fit(kept)
-    errors = [float(e) for e in fitted.avgMetrics]
+    by_fold = [fold_errors(estimator, depths, train.where(fold != k), train.where(fold == k)) for k in range(folds)]
+    errors = [sum(e) / folds for e in zip(*by_fold, strict=True)]
     best = errors.index(min(errors))
-    held_out = regression_metrics(fitted.bestModel.transform(test)).first()
-    rows = [(d, e, i == best, *((held_out["rmse"], held_out["r2"]) if i == best else (None, None))) for i, (d, e) in enumerate(zip(sorted(depths), errors, strict=True))]
+    fitted = fit_fare_trees(estimator.copy({estimator.maxDepth: depths[best]}), train)
+    # Compared as in the folds: by the trees alone, without the bounds that come last.
+    held_out = regression_metrics(PipelineModel(stages=fitted.stages[:-1]).transform(test)).first()
+    rows = [(d, e, i == best, *((held_out["rmse"], held_out["r2"]) if i == best else (None, None))) for i, (d, e) in enumerate(zip(depths, errors, strict=True))]
     return trips.sparkSession.createDataFrame(rows, "max_depth int, cv_rmse double, chosen boolean, test_rmse double, test_r2 double")
 
 
@@ -182,16 +190,15 @@ def fare_feature_importance(trips: DataFrame) -> DataFrame:
 
     One row per feature: rmse (as is), shuffled_rmse and importance, their difference.
     """
-    train, test = keyed_sets(fare_model_input(trips))
-    with materialized(spread_for_training(train)) as (kept,):
-        model = within_training_range(gbt_regressor().fit(kept), kept)
-    own = test.select(TRIP_KEY, LABEL_COL, vector_to_array(FEATURES_COL).alias("own"))
+    train, test = keyed_sets(boosting_input(trips))
+    model = fit_fare_trees(gbt_regressor(), train)
+    own = test.select(TRIP_KEY, LABEL_COL, F.array(*[F.col(c).cast("double") for c in FEATURES]).alias("own"))
     given = with_donor(own, "own", key_hash(TRIP_KEY, SEED))
     variants = [F.struct(F.lit("").alias("feature"), F.col("own").alias("values"))]
     for i, feature in enumerate(FEATURES):
         mixed = F.array(*[F.col("donor" if j == i else "own")[j] for j in range(len(FEATURES))])
         variants.append(F.struct(F.lit(feature).alias("feature"), mixed.alias("values")))
-    rows = given.select(LABEL_COL, F.inline(F.array(*variants))).withColumn(FEATURES_COL, array_to_vector("values"))
+    rows = given.select(LABEL_COL, F.inline(F.array(*variants))).select("feature", LABEL_COL, *[F.col("values")[i].alias(c) for i, c in enumerate(FEATURES)])
     errors = {r["feature"]: r["rmse"] for r in regression_metrics(model.transform(rows), ["feature"]).collect()}
     out = [(f, errors.get(""), errors.get(f), errors[f] - errors[""] if errors else None) for f in FEATURES]
     return trips.sparkSession.createDataFrame(out, "feature string, rmse double, shuffled_rmse double, importance double")
@@ -205,10 +212,9 @@ def fare_range_predictions(trips: DataFrame, coverage: float = 0.9, most_bands:
     what is added to a prediction below and above. A band of predicted fares
     holds at least `band_rows` of those trips.
     """
-    train, test = keyed_sets(fare_model_input(trips))
+    train, test = keyed_sets(boosting_input(trips))
     aside = hash_share(SEED) < 1 / 3
-    with materialized(spread_for_training(train.where(~aside))) as (kept,):
-        model = within_training_range(gbt_regressor().fit(kept), kept)
+    model = fit_fare_trees(gbt_regressor(), train.where(~aside))
     tails = [(1 - coverage) / 2, (1 + coverage) / 2]
     with materialized(model.transform(train.where(aside)).select("prediction", (F.col(LABEL_COL) - F.col("prediction")).alias("off"))) as (checked,):
         bands = max(1, min(most_bands, checked.count() // band_rows))

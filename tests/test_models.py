@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.columns import fare_band
 from meterflow.operators.cleaning import clean_trips
+from meterflow.operators.models import binned_rows, feature_bins, gbt_regressor
 from meterflow.operators.splits import holdout_size
 from meterflow.plans import experiments
 from meterflow.sources.tables import FEATURES
@@ -88,3 +89,13 @@ def test_band_predictions_beat_the_majority_band(trips):
         assert set(p.prediction.unique()) <= {0.0, 1.0, 2.0}
         if l2:
             assert p.trip_id.is_unique
+
+
+def test_trees_over_joint_rows_equal_those_over_all_rows(trips):
+    rows = experiments.boosting_input(trips).coalesce(1)
+    estimator = gbt_regressor(max_iter=3, max_depth=3, max_bins=8)
+    bins = feature_bins(rows, 8)
+    joint, single = binned_rows(rows, bins), bins.transform(rows).withColumn("rows", F.lit(1.0))
+    assert joint.agg(F.sum("rows")).first()[0] == rows.count() > 4 * joint.count()
+    a, b = (estimator.fit(train.coalesce(1)).transform(single).agg(F.sum("prediction"), F.sum(F.col("prediction") * F.col("label"))).first() for train in (joint, single))
+    assert np.allclose(a, b, rtol=1e-6)
