@@ -99,3 +99,9 @@ def test_trees_over_joint_rows_equal_those_over_all_rows(trips):
     assert joint.agg(F.sum("rows")).first()[0] == rows.count() > 4 * joint.count()
     a, b = (estimator.fit(train.coalesce(1)).transform(single).agg(F.sum("prediction"), F.sum(F.col("prediction") * F.col("label"))).first() for train in (joint, single))
     assert np.allclose(a, b, rtol=1e-6)
+
+
+def test_trees_split_features_by_order_not_by_sets_of_values(spark):
+    rows = spark.range(2000).select(*[(F.col("id") * (i + 3) % 40 + 1).alias(c) for i, c in enumerate(FEATURES)], (F.col("id") * 7 % 60 + 3.0).alias("label"))
+    trees = experiments.fit_fare_trees(gbt_regressor(max_iter=2, max_depth=3), rows).stages[-2]
+    assert "<=" in trees.toDebugString and " in {" not in trees.toDebugString
