@@ -25,13 +25,16 @@ PERCENT = 90
 #: Hashed counters of word frequency; their logarithms go to the tasks as one string.
 COUNTERS = 1 << 18
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
+#: Rows of 64 marks each that may go to every task to tell which lines are to be compared.
+MARK_ROWS = 1 << 20
 
 
 def all_words(line: Column) -> Column:
-    """The words of a line, A-Z lower-cased; an empty one where white space leads or ends it."""
+    """The words of a line, A-Z lower-cased; with empty ones where blanks lead, end or follow each other."""
     ascii_only = F.octet_length(line) == F.length(line)
     folded = F.when(ascii_only, F.lower(line)).otherwise(F.translate(line, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
-    return F.split(folded, WHITE_SPACE)
+    # Most lines have blanks only, and one character is found faster than a pattern.
+    return F.split(folded, F.when(line.rlike(r"[\x09-\x0D]"), WHITE_SPACE).otherwise(" "))
 
 
 def words(line: Column) -> Column:
@@ -95,14 +98,27 @@ def classes(docs: DataFrame, key: str, text: str, percent: int) -> DataFrame:
     return described.groupBy("id", "check").agg(F.min("one").alias("one")).select("one.*")
 
 
+def marked_lines(lines: DataFrame, wanted: DataFrame, count: int, most: int = MARK_ROWS) -> DataFrame:
+    """The lines (at, content) at the `count` wanted places, and a few others.
+
+    Every task gets marks at the hashes of the wanted places and drops lines
+    without a mark, so that texts need not be shuffled to find some of their
+    lines. Where a list is too long for `most` rows of marks, more others stay.
+    """
+    rows = min(most, 1 + count // 4)
+    place = F.pmod(F.xxhash64("at"), F.lit(64 * rows))
+    row, mark = F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(F.lit(63)).cast("int"))
+    marks = wanted.groupBy(row.alias("row")).agg(F.bit_or(mark).alias("marks"))
+    return lines.join(F.broadcast(marks), row == F.col("row")).where(F.col("marks").bitwiseAND(mark) != 0).select("at", "content")
+
+
 def similar(pairs: DataFrame, docs: DataFrame, key: str, text: str, percent: int) -> DataFrame:
     """The place `at` of each later line of the pairs (earlier, later) whose words are similar enough."""
     pairs = written(pairs.distinct(), "line-pairs")
     wanted = pairs.select(F.explode(F.array("earlier", "later")).alias("at")).distinct()
-    wanted = wanted.groupBy("at.doc").agg(F.collect_list("at.line").alias("wanted"))
-    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("content")).join(wanted, F.col("key").eqNullSafe(F.col("doc")))
-    each = texts.select("doc", F.split("content", "\n").alias("lines"), F.explode("wanted").alias("line"))
-    lines = written(each.select(F.struct("doc", "line").alias("at"), F.get("lines", "line").alias("content")), "compared-lines")
+    marked = marked_lines(numbered_lines(docs, key, text), wanted, 2 * pairs.count())
+    # No semi-join: Spark would carry it out before the marks are looked up, on all lines.
+    lines = written(marked.join(wanted, "at"), "compared-lines")
     both = pairs.join(lines.toDF("earlier", "a"), "earlier").join(lines.toDF("later", "b"), "later")
     both = both.select("later", words(F.col("a")).alias("a"), words(F.col("b")).alias("b"))
     return both.where(enough(F.size(F.array_intersect("a", "b")), F.size("a"), F.size("b"), percent)).select(F.col("later").alias("at")).distinct()

@@ -36,5 +36,14 @@ def test_texts_lose_repeated_lines_and_clean_ones_stay(spark):
     assert sorted((r.doc_id, r.text, r.n_chars) for r in kept.collect()) == [(1, "title\nfirst text", 16), (2, "second one\n", 11), (4, None, None), (5, "", 0), (6, " \n", 2)]
 
 
+def test_few_lines_but_the_wanted_ones_are_shuffled(spark):
+    lines = spark.range(20_000).selectExpr("named_struct('doc', nullif(id div 4, 0), 'line', int(id % 4)) AS at", "string(id) AS content")
+    wanted = lines.where("content % 50 = 0").select("at")
+    found = {int(r.content) for r in line_dedup.marked_lines(lines, wanted, 400).collect()}
+    assert found >= set(range(0, 20_000, 50)) and len(found) < 3000
+    found = {int(r.content) for r in line_dedup.marked_lines(lines, wanted, 400, most=1).collect()}
+    assert found >= set(range(0, 20_000, 50))
+
+
 def test_empty_table(spark):
     assert line_dedup.remove_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
