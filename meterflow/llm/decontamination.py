@@ -126,7 +126,7 @@ def item_blocks(benchmark: DataFrame, item: str, text: str, most: int) -> Iterat
 
 def find_passages(
     docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text",
-    window: int = WINDOW, block_bytes: int = BLOCK_BYTES,
+    window: int = WINDOW, block_bytes: int = BLOCK_BYTES, cut: bool = False,
 ) -> tuple[DataFrame, str]:
     """Every row of docs with one more struct column (HITS), whose name is returned too.
 
@@ -135,7 +135,8 @@ def find_passages(
     named by their id as text; rows without an id or text are left out, and a
     repeated id counts once. A benchmark larger than `block_bytes` is searched
     for block by block, each with its own pass over the texts, whose result is
-    written to the shared folder before the next begins.
+    written to the shared folder before the next begins. With `cut`, the texts
+    lose the words found, with what stands between them.
     """
     name = unused_name(docs, "hits")
     found = table = None
@@ -154,13 +155,22 @@ def find_passages(
             )
             found = found.withColumn(name, both).drop(more)
     if found is None:
-        found = with_struct(docs, text, name, HITS, Windows([], window).find)
+        return with_struct(docs, text, name, HITS, Windows([], window).find), name
+    if cut and more == name:
+        # Found and cut by one function: a second one after it would have Spark keep twice as many Python workers.
+        def find_and_cut(texts: pa.Array) -> list:
+            hits = table.value.find(texts)
+            return [without_words(texts, hits[1]), *hits]
+
+        found = with_struct(docs, text, name, HITS, find_and_cut, new_text=True)
+    elif cut:
+        found = cut_texts(written(found, "benchmark-hits"), text, name)
     return found, name
 
 
-def without_words(texts: pa.Array, places: pa.Array) -> list:
+def without_words(texts: pa.Array, places: list[list[int]]) -> list:
     """The texts without their words at these places, nor what stands between two neighbouring ones."""
-    out, places = texts.to_pylist(), places.to_pylist()
+    out = texts.to_pylist()
     for part in slices(texts):
         if not any(places[part.first : part.first + part.rows]):
             continue
@@ -179,24 +189,29 @@ def without_words(texts: pa.Array, places: pa.Array) -> list:
     return out
 
 
-def remove_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", length: str = "n_chars") -> DataFrame:
-    """docs with every benchmark passage cut from its texts; the columns stay the same.
-
-    The passages' words go, with what stands between them. A document of which
-    no word is left goes entirely; documents without a passage stay as they
-    are. The column `length`, where there is one, is brought up to date.
-    """
-    found, name = find_passages(docs, benchmark, text)
-    at, schema = docs.columns.index(text), found.schema
+def cut_texts(found: DataFrame, text: str, name: str) -> DataFrame:
+    """The rows of found, their texts without the words that the last column, `name`, lists."""
+    at = found.columns.index(text)
 
     def cut(batches):
         for batch in batches:
             columns = list(batch.columns)
-            columns[at] = pa.array(without_words(columns[at], columns[-1].field("words")), batch.schema.field(at).type)
+            columns[at] = pa.array(without_words(columns[at], columns[-1].field("words").to_pylist()), batch.schema.field(at).type)
             yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
 
+    return found.mapInArrow(cut, found.schema)
+
+
+def remove_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", length: str = "n_chars", block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """docs with every benchmark passage cut from its texts; the columns stay the same.
+
+    The passages' words go, with what stands between them. A document of which
+    no word is left goes entirely; documents without a passage stay as they
+    are. The column `length`, where there is one, is brought up to date.
+    """
+    found, name = find_passages(docs, benchmark, text, block_bytes=block_bytes, cut=True)
     hits = F.size(F.col(f"{name}.words"))
-    out = found.mapInArrow(cut, schema).where((hits == 0) | (hits < F.col(f"{name}.n_words")))
+    out = found.where((hits == 0) | (hits < F.col(f"{name}.n_words")))
     if length in docs.columns:
         out = out.withColumn(length, F.when(hits > 0, F.length(text)).otherwise(F.col(length)).cast(docs.schema[length].dataType))
     return out.drop(name)

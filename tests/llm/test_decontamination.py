@@ -54,6 +54,13 @@ def test_passages_are_cut_and_clean_documents_stay(spark):
     assert kept == {1: ("Before, é ! after", 17), 3: ("clean text", 10), 4: (None, None), 5: ("", 0)}
 
 
+def test_passages_are_cut_by_the_workers_that_find_them(spark):
+    docs, benchmark = spark.createDataFrame(documents(), SCHEMA), spark.createDataFrame(items(), "item_id long, text string")
+    one, many = (decontamination.remove_passages(docs, benchmark, block_bytes=b) for b in (1 << 20, 50))
+    assert sorted(map(str, one.collect())) == sorted(map(str, many.collect()))
+    assert [df._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") for df in (one, many)] == [1, 1]
+
+
 def test_empty_tables(spark):
     docs, none = spark.createDataFrame(documents(), SCHEMA), spark.createDataFrame([], "item_id long, text string")
     assert decontamination.remove_passages(docs, none).count() == len(documents())
