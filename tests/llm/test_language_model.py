@@ -61,3 +61,17 @@ def test_a_new_word_costs_little_more_than_a_word_seen_once():
     # The second spelling is so unlikely that its probability is rounded to 0.
     found = language_model.new_word_log10(np.array([-60.0, -np.inf, -1.0]), 1000)
     assert np.isfinite(found).all() and (found >= -math.log10(2000) - 1e-9).all() and found[2] > -1.31
+
+
+def test_letters_that_words_share_are_looked_up_once(monkeypatch):
+    asked = []
+    slots = language_model.spelling_slots
+    monkeypatch.setattr(language_model, "spelling_slots", lambda symbols: asked.append(len(symbols)) or slots(symbols))
+    # Made-up words that differ in their first letter only.
+    words, times = [bytes([b]) + b"ternational" for b in range(97, 123)], np.arange(1, 27)
+    together, apart = (np.zeros((language_model.ORDERS, 2 << language_model.TABLE_BITS), np.uint32) for _ in range(2))
+    language_model.count_spelling(together, words, times)
+    assert sum(asked) == 4 * 26 + 9
+    for word, n in zip(words, times, strict=True):
+        language_model.count_spelling(apart, [word], np.array([n]))
+    assert (together == apart).all() and together.sum(axis=1).tolist() == [8 * 13 * times.sum()] * language_model.ORDERS
